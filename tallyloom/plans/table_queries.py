@@ -223,3 +223,28 @@ def product_code_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The current code table: the latest revision of every code."""
     return current_codes(load_table(spark, folder, "product_codes")).select(
         "product_code", "product_desc", "revised_at")
+
+
+def apply_code_revisions(spark: SparkSession, table_root: str, batch: DataFrame) -> int:
+    """Merge a batch of code revisions into the stored current code table at
+    ``table_root``; an existing row stays unless the incoming revision wins.
+    Returns the version written."""
+    from tallyloom.operators.upsert import VersionedTable, merge_latest
+    cols = ["product_code", "product_desc", "revised_at"]
+    return merge_latest(VersionedTable(spark, table_root), batch.select(*cols), ["product_code"],
+                        ["revised_at", "product_desc"])
+
+
+def apply_video_crawls(spark: SparkSession, table_root: str, batch: DataFrame) -> int:
+    """Merge a batch of crawls into the stored video snapshot at ``table_root``;
+    an older or late crawl never replaces a newer one."""
+    from tallyloom.operators.upsert import VersionedTable, merge_latest
+    rest = [c for c in VIDEO_COLUMNS if c not in ("video_id", "crawled_at", "views")]
+    return merge_latest(VersionedTable(spark, table_root), batch.select(*VIDEO_COLUMNS), ["video_id"],
+                        ["crawled_at", "views"] + rest)
+
+
+def read_stored_table(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The current version of a stored merge table."""
+    from tallyloom.operators.upsert import VersionedTable
+    return VersionedTable(spark, table_root).read()
