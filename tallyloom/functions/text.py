@@ -30,7 +30,15 @@ def split_fields(s, sep: str) -> Column:
     gives no fields.
     """
     s = _col(s)
-    parts = F.split(s, re.escape(sep), -1)
+    quoted = re.escape(sep)
+    if len(sep) == 1:
+        # With a one-character separator the dropped fields are exactly those
+        # cut by the trailing run of separators, so strip that run first.
+        stripped = F.regexp_replace(s, f"(?:{quoted})+\\z", "")
+        return (F.when(s == "", F.array(F.lit("")))
+                .when(stripped == "", F.array().cast("array<string>"))
+                .otherwise(F.split(stripped, quoted, -1)))
+    parts = F.split(s, quoted, -1)
     keep = F.array_max(F.transform(parts, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
     return (F.when(s == "", F.array(F.lit("")))
             .otherwise(F.slice(parts, 1, F.coalesce(keep, F.lit(0)))))
@@ -59,9 +67,15 @@ def strip_final_cr(s) -> Column:
 
 def utf16_length(s) -> Column:
     """Length in UTF-16 code units: code points, plus one for each character
-    outside the Basic Multilingual Plane."""
+    outside the Basic Multilingual Plane.
+
+    Such a character takes four UTF-8 bytes, three more than its one code
+    point; when the byte count exceeds the code-point count by less than
+    three there is none, and the code-point count is the answer.
+    """
     s = _col(s)
-    return (F.octet_length(F.encode(s, "UTF-16BE")) / 2).cast("bigint")
+    exact = (F.octet_length(F.encode(s, "UTF-16BE")) / 2).cast("bigint")
+    return F.when(F.octet_length(s) - F.length(s) < 3, F.length(s).cast("bigint")).otherwise(exact)
 
 
 def file_base_name(path) -> Column:

@@ -22,9 +22,10 @@ from tallyloom.functions.text import WHITESPACE_TOKEN, file_base_name, strip_fin
 
 def read_text_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """One row ``(file_name, body)`` per raw text file under ``path``."""
-    return (spark.read.option("wholetext", "true")
-            .option("recursiveFileLookup", "true" if recursive else "false")
-            .text(path)
+    # wholetext goes to text() itself: its keyword default would override an
+    # earlier .option("wholetext", ...).
+    return (spark.read.option("recursiveFileLookup", "true" if recursive else "false")
+            .text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_name"),
                     F.col("value").alias("body")))
 
@@ -41,11 +42,13 @@ def lines_of_bodies(files: DataFrame, name_col: str = "file_name", body_col: str
     n_lines = (F.when(body == "", F.lit(0))
                .otherwise(F.size(raw) - F.when(body.endswith("\n"), 1).otherwise(0)))
     src = files.repartition(name_col) if with_offsets else files
-    exploded = src.select(
-        F.col(name_col),
-        F.size(raw).alias("_n_raw"),
-        F.posexplode(F.slice(raw, 1, n_lines)).alias("line_no", "_piece"),
-    )
+    # The line array and its size are computed before the generator so that
+    # only the name and the count travel with each generated line, never
+    # the whole body.
+    pieces = src.select(F.col(name_col), F.size(raw).alias("_n_raw"),
+                        F.slice(raw, 1, n_lines).alias("_pieces"))
+    exploded = pieces.select(F.col(name_col), "_n_raw",
+                             F.posexplode("_pieces").alias("line_no", "_piece"))
     terminated = F.col("line_no") < F.col("_n_raw") - 1
     out = exploded.select(
         F.col(name_col),
