@@ -96,11 +96,16 @@ def run_round(points: DataFrame, centres: Centres) -> Round:
 def prepare_points(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """The usable points, projected and persisted for repeated rounds.
 
-    The cache is an optimisation only: lost blocks are recomputed from the
-    short scan-and-filter lineage.
+    Every round scans these points, so they are spread over at least the
+    default parallelism first (a single large input split would otherwise
+    make every round a single task). The cache is an optimisation only:
+    lost blocks are recomputed from the short scan-and-filter lineage.
     """
-    return (usable_points(points, x, y).select(F.col(x).alias("x"), F.col(y).alias("y"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    pts = usable_points(points, x, y).select(F.col(x).alias("x"), F.col(y).alias("y"))
+    parallelism = pts.sparkSession.sparkContext.defaultParallelism
+    if pts.rdd.getNumPartitions() < parallelism:
+        pts = pts.repartition(parallelism)
+    return pts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def lloyd(points: DataFrame, centres: Centres, rounds: int, on_round=None) -> list:
@@ -182,7 +187,9 @@ def centres_frame(spark, centres: Centres) -> DataFrame:
 
 def converge_k(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 300) -> tuple[Centres, dict]:
     """Lloyd rounds from k-means|| starting centres until the assignment is a
-    fixed point: every centre equals the mean of its nearest points.
+    fixed point: every centre equals the mean of its nearest points (the
+    cluster sizes no longer change and no centre moves by more than 1e-9
+    relative).
 
     Starting centres come from Spark ML's distributed k-means|| seeding. An
     empty cluster is re-seeded with the point farthest from its nearest
@@ -192,11 +199,12 @@ def converge_k(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 300)
     from pyspark.ml.feature import VectorAssembler
 
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=20, initMode="k-means||").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, initMode="k-means||").fit(vec)
     centres = {i: (float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())}
     while len(centres) < k:
         centres[len(centres)] = centres[0]
     sizes: dict = {}
+    prev_sizes: dict = {}
     for _ in range(max_rounds):
         rows = partial_sums(assign(points, centres)).collect()
         means = {r["cluster"]: (r["x"], r["y"]) for r in rows}
@@ -213,9 +221,12 @@ def converge_k(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 300)
                 new.setdefault(c, centres[c])
             centres = new
             continue
-        if means == centres:
-            break
+        still = all(abs(means[c][i] - centres[c][i]) <= 1e-9 * max(1.0, abs(centres[c][i]))
+                    for c in centres for i in (0, 1))
         centres = means
+        if still and sizes == prev_sizes:
+            break
+        prev_sizes = sizes
     return centres, sizes
 
 

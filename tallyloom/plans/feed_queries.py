@@ -90,17 +90,25 @@ def ingest_all(feed: DataFrame) -> dict:
 
 
 def ingest_summary(parsed: dict) -> DataFrame:
-    """Per feed kind: accepted rows and quarantined records by reason."""
+    """Per feed kind: accepted rows and quarantined records by reason.
+
+    Each kind contributes one projection of its records with their reason,
+    so every record is parsed once.
+    """
     parts = []
     for kind, p in parsed.items():
-        parts.append(p.accepted.select(F.lit(kind).alias("kind"), F.lit("accepted").alias("status"),
-                                       F.lit(None).cast("string").alias("reason")))
-        parts.append(p.quarantined.select(F.lit(kind).alias("kind"), F.lit("quarantined").alias("status"),
-                                          F.col("reason")))
+        if p.tagged is not None:
+            parts.append(p.tagged.select(F.lit(kind).alias("kind"), F.col("_reason").alias("reason")))
+        else:
+            parts.append(p.accepted.select(F.lit(kind).alias("kind"),
+                                           F.lit(None).cast("string").alias("reason")))
+            parts.append(p.quarantined.select(F.lit(kind).alias("kind"), F.col("reason")))
     u = parts[0]
     for d in parts[1:]:
         u = u.unionByName(d)
-    return u.groupBy("kind", "status", "reason").agg(F.count(F.lit(1)).alias("n"))
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    return (u.groupBy("kind", status.alias("status"), "reason")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,10 +29,12 @@ QUARANTINE_COLUMNS = ["file_path", "line_no", "reason", "record"]
 
 
 class Parsed(NamedTuple):
-    """Accepted typed rows and quarantined records of one parse."""
+    """Accepted typed rows and quarantined records of one parse; ``tagged``
+    holds every record once with its ``_reason`` (null when accepted)."""
 
     accepted: DataFrame
     quarantined: DataFrame
+    tagged: DataFrame | None = None
 
 
 def read_feed_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +62,7 @@ def _split(df: DataFrame, reason: Column, accepted_cols: list) -> Parsed:
     accepted = tagged.where(F.col("_reason").isNull()).select("file_path", "line_no", *accepted_cols)
     quarantined = tagged.where(F.col("_reason").isNotNull()).select(
         "file_path", "line_no", F.col("_reason").alias("reason"), "record")
-    return Parsed(accepted, quarantined)
+    return Parsed(accepted, quarantined, tagged.select("file_path", "line_no", "_reason"))
 
 
 def tag_relations(feed: DataFrame) -> DataFrame:
