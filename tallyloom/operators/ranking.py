@@ -45,3 +45,25 @@ def global_ordinal(df: DataFrame, order: list, name: str = "ordinal") -> DataFra
     out = tagged.join(F.broadcast(starts), "_pid")
     return out.select(*df.columns,
                       (F.coalesce(F.col("_start"), F.lit(0)) + local + 1).alias(name))
+
+
+def sort_by_key(df: DataFrame, key: list, as_text: bool = True) -> DataFrame:
+    """Order rows by ``key``: bytewise on the text form of the key when
+    ``as_text`` (so ``10,0`` precedes ``2,0``), else by the typed columns.
+    The sort is range-partitioned, so no single task holds all rows."""
+    if as_text:
+        text = F.concat_ws(",", *[F.col(c).cast("string") for c in key])
+        return df.orderBy(text)
+    return df.orderBy(*key)
+
+
+def secondary_sort(df: DataFrame, group: str, order: str, value: str, out: str = "values") -> DataFrame:
+    """Each group's ``(order, value)`` pairs as one list ordered by ``order``
+    (then by value, nulls first). The list holds the whole group."""
+    return df.groupBy(group).agg(F.array_sort(F.collect_list(F.struct(order, value))).alias(out))
+
+
+def sorted_within_groups(df: DataFrame, group: str, order: list) -> DataFrame:
+    """Rows clustered by ``group`` and sorted by ``order`` inside each task,
+    for groups too large to hold as one list."""
+    return df.repartition(group).sortWithinPartitions(group, *order)

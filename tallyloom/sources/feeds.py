@@ -153,3 +153,54 @@ def parse_relation_records(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataF
         "file_path", "line_no", field_at("_p", 0).alias("product_code"),
         field_at("_p", 1).alias("product_desc"))
     return products, codes, quarantined
+
+
+_CASTS = {"string": None, "int": parse_int, "bigint": parse_long, "double": parse_decimal}
+
+
+def fields_of(record, sep: str, mode: str):
+    """Fields of a record: ``tokens`` (empty pieces ignored, later fields
+    shift left) or ``split`` (empty fields kept, trailing ones dropped)."""
+    if mode == "tokens":
+        return tokens(record, sep)
+    if mode == "split":
+        return split_fields(record, sep)
+    raise ValueError("mode must be 'tokens' or 'split'")
+
+
+def drop_short_records(records: DataFrame, sep: str, min_fields: int, mode: str = "tokens",
+                       record_col: str = "record") -> DataFrame:
+    """Records with at least ``min_fields`` fields; shorter ones are dropped."""
+    return records.where(F.size(fields_of(F.col(record_col), sep, mode)) >= min_fields)
+
+
+def read_delimited(records: DataFrame, columns: list, sep: str, mode: str = "tokens",
+                   trim: bool = False, record_col: str = "record") -> Parsed:
+    """Turn delimited text records into a typed table by position.
+
+    ``columns`` lists ``(name, type)`` pairs, type one of ``string``, ``int``,
+    ``bigint`` or ``double``; numbers must be written exactly as numbers.
+    Records with fewer fields than columns are quarantined as ``short``,
+    records with a field that is not a number of its type as ``bad_number``.
+    Extra fields are ignored. ``records`` keeps any other columns (such as
+    ``file_path`` and ``line_no``) on both outputs.
+    """
+    keys = [c for c in records.columns if c != record_col]
+    f = fields_of(F.col(record_col), sep, mode)
+    df = records.withColumn("_f", f)
+    typed, bad = [], F.lit(False)
+    for i, (name, kind) in enumerate(columns):
+        raw = field_at("_f", i)
+        raw = trim_control(raw) if trim else raw
+        cast = _CASTS[kind]
+        value = raw if cast is None else cast(raw)
+        typed.append(value.alias(name))
+        if cast is not None:
+            bad = bad | F.col(name).isNull()
+    df = df.select(*keys, F.col(record_col), F.size("_f").alias("_n"), *typed)
+    reason = F.when(F.col("_n") < len(columns), "short").when(bad, "bad_number")
+    tagged = df.withColumn("_reason", reason)
+    accepted = tagged.where(F.col("_reason").isNull()).select(*keys, *[n for n, _ in columns])
+    quarantined = tagged.where(F.col("_reason").isNotNull()).select(
+        *keys, F.col("_reason").alias("reason"), F.col(record_col).alias("record"))
+    return Parsed(accepted, quarantined, tagged.select(*keys, "_reason"))

@@ -93,3 +93,9 @@ def token_occurrences(files: DataFrame, name_col: str = "file_name", body_col: s
         F.col("position").cast("int").alias("position"),
         (F.col("offset") + F.sum("_w").over(running) - F.col("_w")).cast("bigint").alias("offset"),
     )
+
+
+def read_lines(spark: SparkSession, path: str, with_offsets: bool = False) -> DataFrame:
+    """One row per line of every raw text file under ``path``: ``file_name``,
+    ``line_no``, ``line`` and, with ``with_offsets``, the line's byte ``offset``."""
+    return lines_of_bodies(read_text_files(spark, path), with_offsets=with_offsets)
