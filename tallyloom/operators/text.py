@@ -50,13 +50,18 @@ def word_document_frequency(files: DataFrame, name_col: str = "file_name",
                             body_col: str = "body") -> DataFrame:
     """Per word: the number of distinct files containing it and its total count.
 
-    Two aggregations, each partial on the map side: per (file, word), then
-    per word.
+    Each body yields one row per word occurrence and one row per distinct
+    word (a body is a whole file, so its distinct words are its file
+    count), in a single pass; one aggregation by word, partial before the
+    shuffle, sums both.
     """
-    per_file = (body_words(files, name_col, body_col)
-                .groupBy(name_col, "word").agg(F.count(F.lit(1)).alias("_n")))
-    return per_file.groupBy("word").agg(
-        F.count(F.col(name_col)).alias("files"), F.sum("_n").alias("occurrences"))
+    words = F.regexp_extract_all(body_col, F.lit(WHITESPACE_TOKEN), 0)
+    occ = F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(1).alias("o"), F.lit(0).alias("f")))
+    per_file = F.transform(F.array_distinct(words),
+                           lambda w: F.struct(w.alias("word"), F.lit(0).alias("o"), F.lit(1).alias("f")))
+    rows = files.select(F.inline(F.concat(occ, per_file)))
+    return rows.groupBy("word").agg(F.sum("f").cast("bigint").alias("files"),
+                                    F.sum("o").cast("bigint").alias("occurrences"))
 
 
 def distinct_words_per_file(files: DataFrame, name_col: str = "file_name",
@@ -89,17 +94,32 @@ def index_by_file(occurrences: DataFrame, file_col: str = "file") -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
-def postings_text(by_file: DataFrame, sep: str = ":", file_col: str = "file") -> DataFrame:
+def index_by_source(occurrences: DataFrame, name_col: str = "file_name",
+                    file_col: str = "file") -> DataFrame:
+    """``(word, name_col, file, offsets)`` per word and source file.
+
+    Occurrences come partitioned by the source name, so this grouping needs
+    no shuffle: each task aggregates its own files.
+    """
+    return occurrences.groupBy("word", name_col, file_col).agg(
+        F.array_sort(F.collect_list("offset")).alias("offsets"))
+
+
+def postings_text(per_source: DataFrame, sep: str = ":", file_col: str = "file") -> DataFrame:
     """``(word, postings)`` with every occurrence rendered as ``file<sep>offset``
-    followed by one space, ordered by file (bytewise) then offset."""
-    chunk = F.concat(
-        F.array_join(F.transform("offsets", lambda o: F.concat(F.col(file_col), F.lit(sep),
-                                                                o.cast("string"))), " "),
-        F.lit(" "))
-    parts = by_file.select("word", F.struct(F.col(file_col).alias("f"), chunk.alias("c")).alias("p"))
-    return parts.groupBy("word").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list("p")), lambda x: x["c"]), "")
-        .alias("postings"))
+    followed by one space, ordered by file (bytewise) then offset.
+
+    The per-source offset lists are gathered per word (one shuffle on the
+    word) and merged by sorting their ``(file, offset)`` pairs, which also
+    merges sources that share a file name.
+    """
+    parts = per_source.select("word", F.struct(F.col(file_col).alias("f"), F.col("offsets").alias("o"))
+                              .alias("p"))
+    pairs = F.array_sort(F.flatten(F.transform(
+        F.collect_list("p"), lambda x: F.transform(x["o"], lambda o: F.struct(x["f"].alias("f"),
+                                                                              o.alias("o"))))))
+    rendered = F.transform(pairs, lambda q: F.concat(q["f"], F.lit(sep), q["o"].cast("string"), F.lit(" ")))
+    return parts.groupBy("word").agg(F.array_join(rendered, "").alias("postings"))
 
 
 def postings_array(by_file: DataFrame, file_col: str, file_alias: str) -> DataFrame:

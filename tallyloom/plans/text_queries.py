@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import top_k
 from tallyloom.operators.text import (
-    distinct_words_per_file, frequent_words, index_by_file, postings_array, postings_text,
+    distinct_words_per_file, frequent_words, index_by_file, index_by_source, postings_array,
+    postings_text,
     space_split_word_count, word_document_frequency as _doc_freq, word_totals,
 )
 from tallyloom.plans.inputs import load_text_files
@@ -46,7 +47,7 @@ def inverted_index_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def inverted_index(files: DataFrame, sep: str = ":") -> DataFrame:
     """``(word, postings)``: every occurrence as ``file<sep>offset`` plus a space."""
-    return postings_text(index_by_file(token_occurrences(files)), sep=sep)
+    return postings_text(index_by_source(token_occurrences(files)), sep=sep)
 
 
 def inverted_index_job(spark: SparkSession, folder: str) -> DataFrame:
