@@ -27,19 +27,23 @@ def body_words(files: DataFrame, name_col: str = "file_name", body_col: str = "b
                         F.explode(F.regexp_extract_all(body_col, F.lit(pattern), 0)).alias("word"))
 
 
-def space_split_word_count(files: DataFrame, name_col: str = "file_name",
-                           body_col: str = "body") -> DataFrame:
-    """Count words made by splitting each line at single spaces only.
+def count_space_split_words(lines: DataFrame) -> DataFrame:
+    """Count words made by splitting each ``line`` at single spaces only.
 
     Empty pieces are words (the empty word '') except the empty pieces after
     the last non-empty one: a leading or doubled space and a blank line each
     yield one empty word, a line of only spaces yields none.
     """
-    lines = lines_of_bodies(files, name_col, body_col)
     words = lines.select(F.explode(split_fields("line", " ")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def space_split_word_count(files: DataFrame, name_col: str = "file_name",
+                           body_col: str = "body") -> DataFrame:
+    """:func:`count_space_split_words` over the lines of whole-file rows."""
+    return count_space_split_words(lines_of_bodies(files, name_col, body_col))
+
+
 def word_totals(files: DataFrame, name_col: str = "file_name", body_col: str = "body") -> DataFrame:
     """``(word, count)`` over all bodies, tokenising at white space."""
     return (body_words(files, name_col, body_col)

@@ -9,10 +9,10 @@ from tallyloom.operators.ranking import top_k
 from tallyloom.operators.text import (
     distinct_words_per_file, frequent_words, index_by_file, index_by_source, postings_array,
     postings_text,
-    space_split_word_count, word_document_frequency as _doc_freq, word_totals,
+    count_space_split_words, space_split_word_count, word_document_frequency as _doc_freq, word_totals,
 )
 from tallyloom.plans.inputs import load_text_files
-from tallyloom.sources.lines import lines_of_bodies, token_occurrences
+from tallyloom.sources.lines import lines_of_bodies, read_lines as read_raw_lines, token_occurrences, words_of_lines
 from tallyloom.sources.sinks import write_key_value, write_lines
 from tallyloom.sources.tables import load_table
 
@@ -60,11 +60,18 @@ def inverted_index_spaced_job(spark: SparkSession, folder: str) -> DataFrame:
     return inverted_index(_files(spark, folder), sep=" : ")
 
 
+def _occurrences_at(spark: SparkSession, input_path: str) -> DataFrame:
+    """Word occurrences of a Parquet table of files or of a raw folder (read in splits)."""
+    if input_path.rstrip("/").endswith(".parquet"):
+        return token_occurrences(load_text_files(spark, input_path))
+    return words_of_lines(read_raw_lines(spark, input_path, with_offsets=True), window_keys=["_block"])
+
+
 def run_inverted_index_job(spark: SparkSession, input_path: str, output_path: str,
                            sep: str = ":") -> DataFrame:
     """Write ``word<TAB>postings`` lines for the files at ``input_path``,
     replacing earlier output."""
-    result = inverted_index(load_text_files(spark, input_path), sep=sep)
+    result = postings_text(index_by_source(_occurrences_at(spark, input_path)), sep=sep)
     write_key_value(result, output_path, "word", "postings")
     return result
 
@@ -76,7 +83,10 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_word_count_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write ``word count`` lines; fails if ``output_path`` exists."""
-    result = space_split_word_count(load_text_files(spark, input_path))
+    if input_path.rstrip("/").endswith(".parquet"):
+        result = space_split_word_count(load_text_files(spark, input_path))
+    else:
+        result = count_space_split_words(read_raw_lines(spark, input_path))
     write_lines(result, output_path, F.concat_ws(" ", "word", F.col("count").cast("string")))
     return result
 

@@ -23,7 +23,7 @@ from tallyloom.functions.numbers import parse_decimal, parse_int, parse_long
 from tallyloom.functions.text import (
     field_at, file_base_name, last_field, split_fields, strip_final_cr, tokens, trim_control,
 )
-from tallyloom.sources.lines import lines_of_bodies, read_text_files
+from tallyloom.sources.lines import read_lines
 
 QUARANTINE_COLUMNS = ["file_path", "line_no", "reason", "record"]
 
@@ -38,9 +38,9 @@ class Parsed(NamedTuple):
 
 
 def read_feed_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Feed lines ``(file_path, line_no, line)`` from a folder of raw text files."""
-    files = read_text_files(spark, path)
-    return lines_of_bodies(files).withColumnRenamed("file_name", "file_path")
+    """Feed lines ``(file_path, line_no, line)`` from a folder of raw text
+    files, read in splits; each line keeps everything but its LF."""
+    return read_lines(spark, path, keep_cr=True).withColumnRenamed("file_name", "file_path")
 
 
 def feed_records(feed: DataFrame, file_name: str | None = None,

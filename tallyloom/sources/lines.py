@@ -31,11 +31,12 @@ def read_text_files(spark: SparkSession, path: str, recursive: bool = True) -> D
 
 
 def lines_of_bodies(files: DataFrame, name_col: str = "file_name", body_col: str = "body",
-                    with_offsets: bool = False) -> DataFrame:
+                    with_offsets: bool = False, keep_cr: bool = False) -> DataFrame:
     """One row per line: ``name_col``, ``line_no`` (from 0), ``line`` and, with
     ``with_offsets``, ``offset``: the UTF-8 byte position where the line starts.
 
-    Every terminator counts its bytes (1 for LF, 2 for CRLF).
+    Every terminator counts its bytes (1 for LF, 2 for CRLF). With
+    ``keep_cr`` only the LF is removed, as raw feed lines are stored.
     """
     body = F.col(body_col)
     raw = F.split(body, "\n", -1)
@@ -53,7 +54,8 @@ def lines_of_bodies(files: DataFrame, name_col: str = "file_name", body_col: str
     out = exploded.select(
         F.col(name_col),
         F.col("line_no").cast("bigint").alias("line_no"),
-        F.when(terminated, strip_final_cr("_piece")).otherwise(F.col("_piece")).alias("line"),
+        (F.col("_piece") if keep_cr else
+         F.when(terminated, strip_final_cr("_piece")).otherwise(F.col("_piece"))).alias("line"),
         (F.octet_length("_piece") + 1).cast("bigint").alias("_bytes"),
     )
     if not with_offsets:
@@ -67,23 +69,25 @@ def lines_of_bodies(files: DataFrame, name_col: str = "file_name", body_col: str
     )
 
 
-def token_occurrences(files: DataFrame, name_col: str = "file_name", body_col: str = "body",
-                      pattern: str = WHITESPACE_TOKEN) -> DataFrame:
-    """One row per word occurrence with the offset an inverted index assigns it.
+def words_of_lines(lines: DataFrame, name_col: str = "file_name", pattern: str = WHITESPACE_TOKEN,
+                   window_keys: list | None = None) -> DataFrame:
+    """Word occurrences of lines carrying ``offset``: ``word``, ``name_col``,
+    ``file`` (the name after its last '/'), ``line_no``, ``position`` (index
+    among the line's words) and ``offset`` = line start offset + the sum,
+    over earlier words on the line, of their length in UTF-16 code units
+    plus one.
 
-    Columns: ``word``, ``name_col``, ``file`` (the name after its last '/'),
-    ``line_no``, ``position`` (index among the line's words) and ``offset`` =
-    line start offset + the sum, over earlier words on the line, of their
-    length in UTF-16 code units plus one.
+    ``window_keys`` are extra columns the lines are partitioned by; adding
+    them to the per-line window lets it reuse that partitioning.
     """
-    lines = lines_of_bodies(files, name_col, body_col, with_offsets=True)
+    keys = [name_col] + list(window_keys or []) + ["line_no"]
     words = lines.select(
-        F.col(name_col), "line_no", "offset",
+        *[F.col(c) for c in keys], "offset",
         F.posexplode(F.regexp_extract_all("line", F.lit(pattern), 0)).alias("position", "word"),
     ).withColumn("_w", utf16_length("word") + 1)
-    running = Window.partitionBy(name_col, "line_no").orderBy("position").rowsBetween(
+    running = Window.partitionBy(*keys).orderBy("position").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    file_col = (file_base_name(F.col(name_col)) if dict(files.dtypes)[name_col] == "string"
+    file_col = (file_base_name(F.col(name_col)) if dict(lines.dtypes)[name_col] == "string"
                 else F.col(name_col).cast("string"))
     return words.select(
         "word",
@@ -95,7 +99,67 @@ def token_occurrences(files: DataFrame, name_col: str = "file_name", body_col: s
     )
 
 
-def read_lines(spark: SparkSession, path: str, with_offsets: bool = False) -> DataFrame:
+def token_occurrences(files: DataFrame, name_col: str = "file_name", body_col: str = "body",
+                      pattern: str = WHITESPACE_TOKEN) -> DataFrame:
+    """One row per word occurrence of whole-file rows, with the offset an
+    inverted index assigns it (see :func:`words_of_lines`)."""
+    lines = lines_of_bodies(files, name_col, body_col, with_offsets=True)
+    return words_of_lines(lines, name_col, pattern)
+
+
+def read_lines(spark: SparkSession, path: str, with_offsets: bool = False,
+               max_broadcast_rows: int = 2_000_000, keep_cr: bool = False) -> DataFrame:
     """One row per line of every raw text file under ``path``: ``file_name``,
-    ``line_no``, ``line`` and, with ``with_offsets``, the line's byte ``offset``."""
-    return lines_of_bodies(read_text_files(spark, path), with_offsets=with_offsets)
+    ``line_no``, ``line`` and, with ``with_offsets``, the line's byte
+    ``offset`` (plus the ``_block`` the line was read from, which the lines
+    are partitioned by).
+
+    Files are read in splits, so a file of any size is read in parallel.
+    Lines end at LF and keep a CR until it is known to precede an LF. Each
+    split's line count and byte total are aggregated (one small row per
+    split), prefix-summed per file and joined back, broadcast when the
+    number of splits allows (``keep_cr`` keeps every CR, removing only the
+    LF); a line's number is its split's first line
+    number plus its position within the split, taken from the row id the
+    scan assigns. Byte offsets add a running sum within each split: a
+    window no larger than one split.
+    """
+    from tallyloom.operators.relational import size_checked_broadcast
+
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_size").alias("_size"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_seq"),
+                   F.col("value").alias("_piece")))
+    blocks = raw.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.octet_length("_piece") + 1).alias("_b"),
+        F.min("_seq").alias("_first"),
+        F.max("_size").alias("_size"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("file_name")
+    starts = blocks.select(
+        "file_name", "_block", "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_line_base"),
+        F.coalesce(F.sum("_b").over(before), F.lit(0)).alias("_byte_base"),
+        F.sum("_n").over(whole).alias("_lines"),
+        (F.sum("_b").over(whole) == F.col("_size") + 1).alias("_open_end"))
+    side, _ = size_checked_broadcast(starts, max_broadcast_rows)
+    joined = raw.drop("_size").join(side, ["file_name", "_block"])
+    line_no = (F.col("_line_base") + F.col("_seq") - F.col("_first")).cast("bigint")
+    terminated = ~(F.col("_open_end") & (line_no == F.col("_lines") - 1))
+    out = joined.select(
+        "file_name", line_no.alias("line_no"),
+        (F.col("_piece") if keep_cr else
+         F.when(terminated, strip_final_cr("_piece")).otherwise(F.col("_piece"))).alias("line"),
+        "_block", "_byte_base", "_seq",
+        (F.octet_length("_piece") + 1).cast("bigint").alias("_bytes"))
+    if not with_offsets:
+        return out.select("file_name", "line_no", "line")
+    running = Window.partitionBy("file_name", "_block").orderBy("_seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return out.select(
+        "file_name", "line_no",
+        (F.col("_byte_base") + F.sum("_bytes").over(running) - F.col("_bytes")).alias("offset"),
+        "line", "_block")

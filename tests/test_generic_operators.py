@@ -55,3 +55,41 @@ def test_sort_by_text_key_and_secondary_sort(spark):
     assert got[1] == [(2, 5), (10, None), (10, 4)]
     parts = sorted_within_groups(df, "r", ["c"]).collect()
     assert sorted((r.r, r.c) for r in parts) == sorted((r.r, r.c) for r in df.collect())
+
+
+def _python_lines(body: bytes):
+    """Lines, byte offsets and CR handling of one file, computed directly."""
+    out, pos = [], 0
+    text = body
+    while pos < len(text):
+        end = text.find(b"\n", pos)
+        if end < 0:
+            out.append((pos, text[pos:].decode("utf-8")))
+            break
+        piece = text[pos:end]
+        if piece.endswith(b"\r"):
+            piece = piece[:-1]
+        out.append((pos, piece.decode("utf-8")))
+        pos = end + 1
+    return out
+
+
+def test_split_reader_numbers_lines_across_many_splits(spark, scratch):
+    # Made-up text with CRLF, blank, non-ASCII and long lines.
+    files = {
+        "a.txt": "first line\r\nsecond é line\n\n" + "x" * 300 + "\nend\r",
+        "dir/b.txt": "".join(f"line {i} ünï\n" for i in range(200)),
+        "c.txt": "",
+        "d.txt": "one\r\r\ntwo",
+    }
+    src = write_files(os.path.join(scratch, "in"), files)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        rows = read_lines(spark, src, with_offsets=True).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {(os.path.relpath(r.file_name.replace("file:", ""), src), r.line_no, r.offset, r.line) for r in rows}
+    want = {(name, i, off, line) for name, text in files.items()
+            for i, (off, line) in enumerate(_python_lines(text.encode("utf-8")))}
+    assert got == want
