@@ -4,12 +4,10 @@ versions, and the merge rules of stored tables."""
 from __future__ import annotations
 
 import os
-import random
 from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.operators.clustering import equal_start, f32
 from tallyloom.operators.matrix import matrix_multiply
