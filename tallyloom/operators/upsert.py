@@ -90,3 +90,70 @@ def merge_replace(table: VersionedTable, updates: DataFrame, key: list, version:
         merged = kept.unionByName(updates)
     table.write(merged, version)
     return version
+
+
+class ChangeLog:
+    """A keyed result table kept as an append-only change log plus snapshots.
+
+    Each write adds one partition ``changes/batch=<id>`` holding only the rows
+    that batch changed, so a micro-batch costs in proportion to its changes,
+    not to the table. Writing a batch id again (a replay) replaces its
+    partition. Every ``compact_every`` batches the resolved table is written
+    as ``snapshot/v=<id>``; a read takes the newest snapshot and the changes
+    after it.
+
+    Resolution: with ``order`` None, the row from the newest batch wins per
+    key (rows carry new totals); otherwise the row greatest by ``order`` and
+    then by its remaining columns wins, whatever batch it came in.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list, order: list | None = None,
+                 compact_every: int = 20):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.order = list(order) if order is not None else None
+        self.compact_every = compact_every
+        self.snapshots = VersionedTable(spark, f"{self.root}/snapshot")
+
+    def _resolve(self, rows: DataFrame, cols: list) -> DataFrame:
+        payload = [c for c in cols if c not in self.key]
+        if self.order is None:
+            return latest_per_key(rows, self.key, ["_batch"], keep=payload)
+        order = self.order + [c for c in payload if c not in self.order]
+        return latest_per_key(rows.drop("_batch"), self.key, order, keep=payload)
+
+    def _changes(self, after: int | None, before: int | None = None) -> DataFrame | None:
+        path = f"{self.root}/changes"
+        try:
+            df = self.spark.read.option("basePath", path).parquet(path)
+        except Exception as exc:  # nothing written yet
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
+        df = df.withColumnRenamed("batch", "_batch")
+        if after is not None:
+            df = df.where(F.col("_batch") > after)
+        if before is not None:
+            df = df.where(F.col("_batch") <= before)
+        return df
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """The resolved table (as of batch ``upto`` when given)."""
+        snap_v = self.snapshots.latest_version(before=None if upto is None else upto + 1)
+        snap = self.snapshots.read(snap_v) if snap_v is not None else None
+        changes = self._changes(snap_v, upto)
+        if snap is None and changes is None:
+            return None
+        if changes is None:
+            return snap
+        cols = [c for c in changes.columns if c != "_batch"]
+        rows = changes if snap is None else snap.select(*cols).withColumn(
+            "_batch", F.lit(snap_v).cast(changes.schema["_batch"].dataType)).unionByName(changes)
+        return self._resolve(rows, cols).select(*cols)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Record batch ``batch_id``'s changed rows; compact when due."""
+        df.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.snapshots.write(self.read(upto=batch_id), batch_id)

@@ -3,9 +3,10 @@ snapshot jobs.
 
 Sources are folders that new Parquet files land in. Every query keeps its
 progress in a checkpoint folder, so a stopped query restarts where it left
-off with no input lost or counted twice. Results live in versioned tables
-(see :mod:`tallyloom.operators.upsert`) written by ``foreachBatch`` with the
-micro-batch id as the version, so a replayed batch rewrites its own version.
+off with no input lost or counted twice. Results live in change-log tables
+(see :class:`tallyloom.operators.upsert.ChangeLog`): ``foreachBatch`` appends
+each micro-batch's changed rows under its batch id, so a replayed batch
+rewrites only its own part, and a batch costs in proportion to its changes.
 No watermark is set: late rows are never dropped, and the aggregation state
 holds one row per result key.
 """

@@ -12,7 +12,7 @@ from tallyloom.functions.text import split_fields
 from tallyloom.operators.aggregates import weekday_totals
 from tallyloom.operators.ranking import top_k
 from tallyloom.operators.text import index_by_file
-from tallyloom.operators.upsert import VersionedTable, merge_latest, merge_replace
+from tallyloom.operators.upsert import ChangeLog
 from tallyloom.plans.feed_queries import genre_counts_last_field
 from tallyloom.plans.table_queries import VIDEO_COLUMNS
 from tallyloom.sources.lines import lines_of_bodies, token_occurrences
@@ -30,72 +30,109 @@ def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bo
     return w.start()
 
 
-def _replace_sink(spark: SparkSession, table_root: str, key: list):
-    table = VersionedTable(spark, table_root)
+def _replace_sink(spark: SparkSession, table_root: str, key: list, compact_every: int):
+    log = ChangeLog(spark, table_root, key, compact_every=compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_replace(table, batch, key, version=batch_id)
+        log.write(batch, batch_id)
     return handle
 
 
-def read_result(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The newest version of a table maintained by a streaming query."""
-    return VersionedTable(spark, table_root).read()
+def read_result(spark: SparkSession, table_root: str, key: list, order: list | None = None
+                ) -> DataFrame | None:
+    """The current table kept by a streaming query: its change log resolved
+    by ``key`` (newest change wins, or greatest by ``order``)."""
+    return ChangeLog(spark, table_root, key, order).read()
+
+
+def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Table of :func:`start_word_count`."""
+    return read_result(spark, table_root, ["word"])
+
+
+def read_genre_averages(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Table of :func:`start_genre_average`."""
+    return read_result(spark, table_root, ["genre"])
+
+
+def read_weekday_totals(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Table of :func:`start_weekday_totals`."""
+    return read_result(spark, table_root, ["base_number", "weekday"])
+
+
+def read_genre_counts(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Table of :func:`start_genre_count`."""
+    return read_result(spark, table_root, ["genre"])
+
+
+def read_video_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Table of :func:`start_video_snapshot`."""
+    return read_result(spark, table_root, ["video_id"], SNAPSHOT_ORDER)
 
 
 def start_word_count(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
-                     available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                     available_now: bool = True, files_per_batch: int = 1,
+                     compact_every: int = 20) -> StreamingQuery:
     """Running single-space word counts of arriving text files ``(file_name, body)``."""
     files = source(spark, source_folder, schema, files_per_batch)
     words = lines_of_bodies(files.select("file_name", "body")).select(
         F.explode(split_fields("line", " ")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, _replace_sink(spark, table_root, ["word"]), checkpoint, "update", available_now)
+    sink = _replace_sink(spark, table_root, ["word"], compact_every)
+    return _start(counts, sink, checkpoint, "update", available_now)
 
 
 def start_genre_average(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
-                        available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                        available_now: bool = True, files_per_batch: int = 1,
+                     compact_every: int = 20) -> StreamingQuery:
     """Running mean rating per genre of arriving video crawls."""
     videos = source(spark, source_folder, schema, files_per_batch)
     avgs = videos.groupBy("genre").agg(F.avg("rating").alias("average"))
-    return _start(avgs, _replace_sink(spark, table_root, ["genre"]), checkpoint, "update", available_now)
+    sink = _replace_sink(spark, table_root, ["genre"], compact_every)
+    return _start(avgs, sink, checkpoint, "update", available_now)
 
 
 def read_top_genres(spark: SparkSession, table_root: str, k: int = 5) -> DataFrame:
     """Top k genres by average from the table kept by :func:`start_genre_average`."""
-    avgs = read_result(spark, table_root)
+    avgs = read_genre_averages(spark, table_root)
     ok = avgs.where(F.col("genre").isNotNull() & F.col("average").isNotNull())
     return top_k(ok, k, [F.col("average").desc(), F.col("genre").asc()])
 
 
 def start_weekday_totals(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
-                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int = 1,
+                     compact_every: int = 20) -> StreamingQuery:
     """Running month-first weekday totals of arriving trip reports."""
     trips = source(spark, source_folder, schema, files_per_batch)
     totals = weekday_totals(trips, "base_number", "trip_date", "trips", "active_vehicles", order="mdy")
-    return _start(totals, _replace_sink(spark, table_root, ["base_number", "weekday"]), checkpoint,
+    return _start(totals, _replace_sink(spark, table_root, ["base_number", "weekday"], compact_every), checkpoint,
                   "update", available_now)
 
 
 def start_genre_count(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
-                      available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                      available_now: bool = True, files_per_batch: int = 1,
+                     compact_every: int = 20) -> StreamingQuery:
     """Running genre counts of arriving raw movie feed lines."""
     feed = source(spark, source_folder, schema, files_per_batch)
     counts = genre_counts_last_field(feed)
-    return _start(counts, _replace_sink(spark, table_root, ["genre"]), checkpoint, "update", available_now)
+    sink = _replace_sink(spark, table_root, ["genre"], compact_every)
+    return _start(counts, sink, checkpoint, "update", available_now)
+
+
+SNAPSHOT_ORDER = ["crawled_at", "views"]
 
 
 def start_video_snapshot(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
-                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Keep each video's most recent crawl: every micro-batch is merged into
-    the snapshot table so that an older or late crawl never replaces a newer
-    one and a replayed batch changes nothing."""
-    table = VersionedTable(spark, table_root)
-    rest = [c for c in VIDEO_COLUMNS if c not in ("video_id", "crawled_at", "views")]
+                         available_now: bool = True, files_per_batch: int = 1,
+                     compact_every: int = 20) -> StreamingQuery:
+    """Keep each video's most recent crawl. Every micro-batch's crawls are
+    appended to the snapshot's change log; a video resolves to its crawl with
+    the latest ``crawled_at`` (then most views), so an older or late crawl
+    never replaces a newer one and a replayed batch changes nothing."""
+    log = ChangeLog(spark, table_root, ["video_id"], SNAPSHOT_ORDER, compact_every=compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(table, batch.select(*VIDEO_COLUMNS), ["video_id"], ["crawled_at", "views"] + rest,
-                     version=batch_id)
+        log.write(batch.select(*VIDEO_COLUMNS), batch_id)
 
     crawls = source(spark, source_folder, schema, files_per_batch)
     return _start(crawls, handle, checkpoint, "append", available_now)

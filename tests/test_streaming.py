@@ -30,7 +30,8 @@ def _two_waves(spark, table, start, scratch, n=4):
 def test_word_count_stream(spark, sf001, scratch):
     files = spark.read.parquet(os.path.join(sf001, "text_files.parquet"))
     out = _two_waves(spark, files, sq.start_word_count, scratch)
-    assert_same_rows(sq.read_result(spark, out).collect(), [tuple(r) for r in space_split_word_count(files).collect()])
+    assert_same_rows(sq.read_word_counts(spark, out).collect(),
+                     [tuple(r) for r in space_split_word_count(files).collect()])
 
 
 def test_inverted_index_stream(spark, sf001, scratch):
@@ -44,7 +45,7 @@ def test_weekday_totals_stream_keeps_late_reports(spark, odd, scratch):
     from tallyloom.plans.table_queries import weekday_totals_mdy
     trips = spark.read.parquet(os.path.join(odd, "base_trips.parquet"))
     out = _two_waves(spark, trips, sq.start_weekday_totals, scratch)
-    assert_same_rows(sq.read_result(spark, out).collect(),
+    assert_same_rows(sq.read_weekday_totals(spark, out).collect(),
                      [tuple(r) for r in weekday_totals_mdy(spark, odd).collect()])
 
 
@@ -52,9 +53,23 @@ def test_snapshot_stream(spark, odd, scratch):
     from tallyloom.plans.table_queries import video_snapshot_upsert_job
     videos = spark.read.parquet(os.path.join(odd, "videos.parquet"))
     out = _two_waves(spark, videos, sq.start_video_snapshot, scratch)
-    assert_same_rows(sq.read_result(spark, out).collect(),
+    assert_same_rows(sq.read_video_snapshot(spark, out).collect(),
                      [tuple(r) for r in video_snapshot_upsert_job(spark, odd).collect()])
     top = sq.read_top_genres  # the top-k reader works over any stored average table
     avg_out = _two_waves(spark, videos, sq.start_genre_average, os.path.join(scratch, "avg"))
     got = top(spark, avg_out, 3).collect()
     assert [r["rank"] for r in got] == [1, 2, 3] and got[0].average >= got[-1].average
+
+
+def test_change_log_compacts_and_resolves(spark, scratch):
+    from tallyloom.operators.upsert import ChangeLog
+    log = ChangeLog(spark, os.path.join(scratch, "log"), ["k"], compact_every=2)
+    schema = "k string, v bigint"
+    log.write(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)          # compaction after batch 1
+    log.write(spark.createDataFrame([("b", 7), (None, 6)], schema), 2)
+    log.write(spark.createDataFrame([("b", 7), (None, 6)], schema), 2)  # replayed batch
+    got = sorted((r.k or "", r.v) for r in log.read().collect())
+    assert got == [("", 6), ("a", 2), ("b", 7)]
+    assert log.snapshots.versions() == [1]
+    assert sorted((r.k or "", r.v) for r in log.read(upto=1).collect()) == [("", 5), ("a", 2), ("b", 1)]
