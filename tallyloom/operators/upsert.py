@@ -72,26 +72,6 @@ def merge_latest(table: VersionedTable, batch: DataFrame, key: list, order: list
     return target
 
 
-def merge_replace(table: VersionedTable, updates: DataFrame, key: list, version: int) -> int:
-    """Merge ``updates`` whose rows replace the stored rows with an equal key
-    (null-safe), writing ``version``. Used for running totals emitted by a
-    streaming aggregation, where each update carries the key's new total."""
-    base_v = table.latest_version(before=version)
-    base = table.read(base_v) if base_v is not None else None
-    cols = updates.columns
-    if base is None:
-        merged = updates
-    else:
-        cond = None
-        for k in key:
-            c = F.col(f"b.{k}").eqNullSafe(F.col(f"u.{k}"))
-            cond = c if cond is None else cond & c
-        kept = base.select(*cols).alias("b").join(updates.alias("u"), cond, "left_anti")
-        merged = kept.unionByName(updates)
-    table.write(merged, version)
-    return version
-
-
 class ChangeLog:
     """A keyed result table kept as an append-only change log plus snapshots.
 
@@ -157,3 +137,22 @@ class ChangeLog:
         df.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
         if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
             self.snapshots.write(self.read(upto=batch_id), batch_id)
+
+    def batch_ids(self) -> list:
+        """Ids of the recorded batches, oldest first."""
+        changes = self._changes(None)
+        if changes is None:
+            return []
+        found = set()
+        for f in changes.inputFiles():
+            m = re.search(r"/batch=(\d+)/", f)
+            if m:
+                found.add(int(m.group(1)))
+        return sorted(found)
+
+    def append(self, df: DataFrame) -> int:
+        """Record ``df`` as the next batch; returns its id."""
+        ids = self.batch_ids()
+        batch_id = ids[-1] + 1 if ids else 0
+        self.write(df, batch_id)
+        return batch_id

@@ -225,26 +225,48 @@ def product_code_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
         "product_code", "product_desc", "revised_at")
 
 
-def apply_code_revisions(spark: SparkSession, table_root: str, batch: DataFrame) -> int:
-    """Merge a batch of code revisions into the stored current code table at
-    ``table_root``; an existing row stays unless the incoming revision wins.
-    Returns the version written."""
-    from tallyloom.operators.upsert import VersionedTable, merge_latest
-    cols = ["product_code", "product_desc", "revised_at"]
-    return merge_latest(VersionedTable(spark, table_root), batch.select(*cols), ["product_code"],
-                        ["revised_at", "product_desc"])
-
-
-def apply_video_crawls(spark: SparkSession, table_root: str, batch: DataFrame) -> int:
-    """Merge a batch of crawls into the stored video snapshot at ``table_root``;
-    an older or late crawl never replaces a newer one."""
-    from tallyloom.operators.upsert import VersionedTable, merge_latest
-    rest = [c for c in VIDEO_COLUMNS if c not in ("video_id", "crawled_at", "views")]
-    return merge_latest(VersionedTable(spark, table_root), batch.select(*VIDEO_COLUMNS), ["video_id"],
-                        ["crawled_at", "views"] + rest)
+CODE_COLUMNS = ["product_code", "product_desc", "revised_at"]
+
+
+def code_table(spark: SparkSession, table_root: str, compact_every: int = 8):
+    """The stored current code table at ``table_root``: a change log resolved
+    per code by the latest ``revised_at``, then the greatest description."""
+    from tallyloom.operators.upsert import ChangeLog
+    return ChangeLog(spark, table_root, ["product_code"], ["revised_at", "product_desc"],
+                     compact_every=compact_every)
+
+
+def video_table(spark: SparkSession, table_root: str, compact_every: int = 8):
+    """The stored video snapshot at ``table_root``: a change log resolved per
+    video by the latest ``crawled_at``, then the most views."""
+    from tallyloom.operators.upsert import ChangeLog
+    return ChangeLog(spark, table_root, ["video_id"], ["crawled_at", "views"], compact_every=compact_every)
+
+
+def apply_code_revisions(spark: SparkSession, table_root: str, batch: DataFrame,
+                         compact_every: int = 8) -> int:
+    """Merge a batch of code revisions into the stored current code table.
+
+    The batch is appended as one change set (cost follows the batch, not the
+    table); an existing row stays unless an incoming revision wins, and
+    applying a batch again changes nothing. Every ``compact_every`` batches
+    the resolved table is written as a snapshot. Returns the batch id.
+    """
+    return code_table(spark, table_root, compact_every).append(batch.select(*CODE_COLUMNS))
+
+
+def apply_video_crawls(spark: SparkSession, table_root: str, batch: DataFrame,
+                       compact_every: int = 8) -> int:
+    """Merge a batch of crawls into the stored video snapshot; an older or
+    late crawl never replaces a newer one. Returns the batch id."""
+    return video_table(spark, table_root, compact_every).append(batch.select(*VIDEO_COLUMNS))
+
+
+def read_code_table(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The current stored code table."""
+    return code_table(spark, table_root).read()
 
 
-def read_stored_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The current version of a stored merge table."""
-    from tallyloom.operators.upsert import VersionedTable
-    return VersionedTable(spark, table_root).read()
+def read_video_table(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The current stored video snapshot."""
+    return video_table(spark, table_root).read()

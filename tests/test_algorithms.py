@@ -111,8 +111,8 @@ def test_code_merges_are_order_free_and_idempotent(spark, sf001, scratch):
     for order in ([0, 1, 2], [2, 0, 1, 0]):
         root = os.path.join(scratch, "t" + "".join(map(str, order)))
         for i in order:
-            tq.apply_code_revisions(spark, root, batches[i])
-        assert sorted(tq.read_stored_table(spark, root).collect()) == want
+            tq.apply_code_revisions(spark, root, batches[i], compact_every=2)
+        assert sorted(tq.read_code_table(spark, root).collect()) == want
 
 
 def test_late_crawl_never_replaces_a_newer_one(spark, scratch):
@@ -127,9 +127,9 @@ def test_late_crawl_never_replaces_a_newer_one(spark, scratch):
     tq.apply_video_crawls(spark, root, spark.createDataFrame(newer, cols))
     tq.apply_video_crawls(spark, root, spark.createDataFrame(late, cols))
     tq.apply_video_crawls(spark, root, spark.createDataFrame(newer, cols))
-    rows = tq.read_stored_table(spark, root).collect()
+    rows = tq.read_video_table(spark, root).collect()
     assert len(rows) == 1 and rows[0].views == 500
-    assert len(VersionedTable(spark, root).versions()) == 3
+    assert tq.video_table(spark, root).batch_ids() == [0, 1, 2]
 
 
 def test_merge_latest_prefers_non_null_description_on_ties(spark, scratch):
