@@ -1,9 +1,9 @@
 """Filters, projections, joins and lookups.
 
-Lookup tables are broadcast only behind a row-count check: the lookup is
-reduced first (one row per key), counted, and broadcast when it has at most
-``max_broadcast_rows`` rows; larger lookups take a shuffle join, where
-adaptive execution splits skewed fact partitions.
+Lookup tables are broadcast only behind a size check: the lookup is reduced
+first (one row per key), its rows counted and their bytes measured, and it
+is broadcast only under both limits; larger lookups take a shuffle join,
+where adaptive execution splits skewed fact partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def filter_at_least(df: DataFrame, column: str, threshold) -> DataFrame:
@@ -49,14 +50,20 @@ def latest_per_key(df: DataFrame, key: list, order: list, keep: list | None = No
     return agg.select(*key, *[F.col(f"_best._{payload.index(c)}").alias(c) for c in keep])
 
 
-def size_checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
+def size_checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                           max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES):
+    """``broadcast(df)`` when it has at most ``max_rows`` rows taking at most
+    ``max_bytes`` (measured as their JSON text), else ``df`` as is.
 
-    The side is persisted so the count does not compute it twice.
+    Returns ``(side, broadcast?)``. The side is persisted so the measurement
+    does not compute it twice; at most ``max_rows + 1`` rows are measured.
     """
     df = df.persist()
-    n = df.limit(max_rows + 1).count()
-    return (F.broadcast(df), True) if n <= max_rows else (df, False)
+    measured = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))).alias("b")).first()
+    small = measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes
+    return (F.broadcast(df), True) if small else (df, False)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, value: str,

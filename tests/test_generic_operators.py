@@ -93,3 +93,12 @@ def test_split_reader_numbers_lines_across_many_splits(spark, scratch):
     want = {(name, i, off, line) for name, text in files.items()
             for i, (off, line) in enumerate(_python_lines(text.encode("utf-8")))}
     assert got == want
+
+
+def test_broadcast_guard_checks_rows_and_bytes(spark):
+    from tallyloom.operators.relational import size_checked_broadcast
+    small = spark.createDataFrame([("K", "kitchen")], "k string, d string")
+    wide = spark.createDataFrame([("K", "x" * 5000), ("M", "y" * 5000)], "k string, d string")
+    assert size_checked_broadcast(small, max_rows=10)[1] is True
+    assert size_checked_broadcast(wide, max_rows=10, max_bytes=4000)[1] is False
+    assert size_checked_broadcast(wide, max_rows=1)[1] is False
