@@ -102,3 +102,19 @@ def test_broadcast_guard_checks_rows_and_bytes(spark):
     assert size_checked_broadcast(small, max_rows=10)[1] is True
     assert size_checked_broadcast(wide, max_rows=10, max_bytes=4000)[1] is False
     assert size_checked_broadcast(wide, max_rows=1)[1] is False
+
+
+def test_top_k_ranks_match_for_small_and_large_k(spark):
+    from pyspark.sql import functions as F
+
+    from tallyloom.operators import ranking
+    df = spark.range(0, 500).select((F.col("id") % 37).alias("score"), F.col("id").alias("key"))
+    order = [F.col("score").desc(), F.col("key").asc()]
+    small = [tuple(r) for r in ranking.top_k(df, 200, order).orderBy("rank").collect()]
+    old = ranking.SMALL_K
+    ranking.SMALL_K = 10
+    try:
+        large = [tuple(r) for r in ranking.top_k(df, 200, order).orderBy("rank").collect()]
+    finally:
+        ranking.SMALL_K = old
+    assert small == large and [r[2] for r in small] == list(range(1, 201))
