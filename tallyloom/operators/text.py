@@ -20,10 +20,23 @@ from tallyloom.functions.text import WHITESPACE_TOKEN, split_fields
 from tallyloom.sources.lines import lines_of_bodies
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Whole-file rows spread over at least the default parallelism.
+
+    Tokenising turns each body into many rows, so a table read as fewer
+    splits than there are cores would leave cores idle; with a large input
+    (more splits than cores) this changes nothing.
+    """
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        return files.repartition(parallelism)
+    return files
+
+
 def body_words(files: DataFrame, name_col: str = "file_name", body_col: str = "body",
                pattern: str = WHITESPACE_TOKEN) -> DataFrame:
     """``(name_col, word)``: one row per word occurrence, no offsets."""
-    return files.select(F.col(name_col),
+    return spread(files).select(F.col(name_col),
                         F.explode(F.regexp_extract_all(body_col, F.lit(pattern), 0)).alias("word"))
 
 
@@ -41,7 +54,7 @@ def count_space_split_words(lines: DataFrame) -> DataFrame:
 def space_split_word_count(files: DataFrame, name_col: str = "file_name",
                            body_col: str = "body") -> DataFrame:
     """:func:`count_space_split_words` over the lines of whole-file rows."""
-    return count_space_split_words(lines_of_bodies(files, name_col, body_col))
+    return count_space_split_words(lines_of_bodies(spread(files), name_col, body_col))
 
 
 def word_totals(files: DataFrame, name_col: str = "file_name", body_col: str = "body") -> DataFrame:
@@ -63,7 +76,7 @@ def word_document_frequency(files: DataFrame, name_col: str = "file_name",
     occ = F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(1).alias("o"), F.lit(0).alias("f")))
     per_file = F.transform(F.array_distinct(words),
                            lambda w: F.struct(w.alias("word"), F.lit(0).alias("o"), F.lit(1).alias("f")))
-    rows = files.select(F.inline(F.concat(occ, per_file)))
+    rows = spread(files).select(F.inline(F.concat(occ, per_file)))
     return rows.groupBy("word").agg(F.sum("f").cast("bigint").alias("files"),
                                     F.sum("o").cast("bigint").alias("occurrences"))
 
