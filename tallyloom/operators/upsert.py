@@ -118,9 +118,12 @@ class ChangeLog:
             df = df.where(F.col("_batch") <= before)
         return df
 
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """The resolved table (as of batch ``upto`` when given)."""
-        snap_v = self.snapshots.latest_version(before=None if upto is None else upto + 1)
+    def read(self, upto: int | None = None, snapshot_before: int | None = None) -> DataFrame | None:
+        """The resolved table (as of batch ``upto`` when given), starting from
+        the newest snapshot older than ``snapshot_before`` (default: any
+        snapshot up to ``upto``)."""
+        limit = snapshot_before if snapshot_before is not None else (None if upto is None else upto + 1)
+        snap_v = self.snapshots.latest_version(before=limit)
         snap = self.snapshots.read(snap_v) if snap_v is not None else None
         changes = self._changes(snap_v, upto)
         if snap is None and changes is None:
@@ -136,7 +139,9 @@ class ChangeLog:
         """Record batch ``batch_id``'s changed rows; compact when due."""
         df.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
         if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-            self.snapshots.write(self.read(upto=batch_id), batch_id)
+            # Resolve from older snapshots only, so a replayed batch never
+            # reads the snapshot it is about to replace.
+            self.snapshots.write(self.read(upto=batch_id, snapshot_before=batch_id), batch_id)
 
     def batch_ids(self) -> list:
         """Ids of the recorded batches, oldest first."""

@@ -67,6 +67,7 @@ def test_change_log_compacts_and_resolves(spark, scratch):
     schema = "k string, v bigint"
     log.write(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
     log.write(spark.createDataFrame([("a", 2)], schema), 1)          # compaction after batch 1
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)          # replay of the compacting batch
     log.write(spark.createDataFrame([("b", 7), (None, 6)], schema), 2)
     log.write(spark.createDataFrame([("b", 7), (None, 6)], schema), 2)  # replayed batch
     got = sorted((r.k or "", r.v) for r in log.read().collect())
