@@ -42,7 +42,13 @@ def lines_of_bodies(files: DataFrame, name_col: str = "file_name", body_col: str
     raw = F.split(body, "\n", -1)
     n_lines = (F.when(body == "", F.lit(0))
                .otherwise(F.size(raw) - F.when(body.endswith("\n"), 1).otherwise(0)))
-    src = files.repartition(name_col) if with_offsets else files
+    src = files
+    if with_offsets:
+        # A fixed count (the session's shuffle partitions): each body byte
+        # becomes many line and word rows, so coalescing partitions by input
+        # bytes would leave cores idle.
+        n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        src = files.repartition(n, name_col)
     # The line array and its size are computed before the generator so that
     # only the name and the count travel with each generated line, never
     # the whole body.
