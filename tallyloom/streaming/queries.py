@@ -24,9 +24,14 @@ def source(spark: SparkSession, folder: str, schema: StructType, files_per_batch
             .parquet(folder))
 
 
+TRIGGER_INTERVAL = "10 seconds"
+
+
 def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
+    """Start with ``availableNow`` (process what has arrived, then stop) or,
+    for a long-running query, a micro-batch every ``TRIGGER_INTERVAL``."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER_INTERVAL)
     return w.start()
 
 

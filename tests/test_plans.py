@@ -62,3 +62,22 @@ def test_offsets_shuffle_files_once(spark, folder):
 def test_top_k_is_bounded(spark, folder):
     p = plan(tq.top_k_genres_by_average(spark, folder))
     assert "TakeOrderedAndProject" in p or "limit=5" in p
+
+
+def _exchanges(df) -> int:
+    return plan(df).count("Exchange hashpartitioning") + plan(df).count("Exchange rangepartitioning")
+
+
+def test_text_index_shuffles_files_then_words_only(spark, folder):
+    assert _exchanges(xq.inverted_index_job(spark, folder)) == 2
+    assert _exchanges(xq.inverted_index_by_file(spark, folder)) == 2
+
+
+def test_document_frequency_is_one_aggregation(spark, folder):
+    p = plan(xq.word_document_frequency(spark, folder))
+    assert p.count("Exchange hashpartitioning(word") == 1
+
+
+def test_four_joins_are_broadcast(spark, folder):
+    p = plan(tq.relation_joins_job(spark, folder))
+    assert "SortMergeJoin" not in p and p.count("BroadcastHashJoin") == 2
