@@ -118,3 +118,22 @@ def test_top_k_ranks_match_for_small_and_large_k(spark):
     finally:
         ranking.SMALL_K = old
     assert small == large and [r[2] for r in small] == list(range(1, 201))
+
+
+def test_union_all_and_select_project_keep_duplicates(spark):
+    from pyspark.sql import functions as F
+
+    from tallyloom.operators.relational import select_project, union_all
+    a = spark.createDataFrame([("e1", 3_500_000), ("e1", 3_500_000)], "emp_id string, salary int")
+    b = spark.createDataFrame([(3_499_999, "e2")], "salary int, emp_id string")
+    u = union_all(a, b)
+    assert u.count() == 3
+    kept = select_project(u, F.col("salary") >= 3_500_000, ["emp_id"]).collect()
+    assert [r.emp_id for r in kept] == ["e1", "e1"]
+
+
+def test_scratch_folders_live_under_the_checkpoint_folder(spark):
+    from tallyloom.session import checkpoint_root, scratch_folder
+    root = checkpoint_root(spark)
+    a, b = scratch_folder(spark, "x"), scratch_folder(spark, "x")
+    assert a.startswith(root + "/x-") and a != b
