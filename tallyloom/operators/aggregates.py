@@ -41,11 +41,6 @@ def pipe_pieces(s) -> Column:
     return F.filter(F.split(s, r"\|", -1), lambda x: x != "")
 
 
-def count_values(df: DataFrame, column: str, out: str = "count") -> DataFrame:
-    """Occurrences of each value of ``column``."""
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias(out))
-
-
 def weekday_totals(df: DataFrame, base: str, date_text: str, trips: str, vehicles: str,
                    order: str = "mdy", trim: bool = False) -> DataFrame:
     """Sum trips and vehicles per base and weekday label of a date text.

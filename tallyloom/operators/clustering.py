@@ -179,12 +179,6 @@ def read_centres(spark, path: str) -> tuple[int | None, Centres]:
     return rnd, centres
 
 
-def centres_frame(spark, centres: Centres) -> DataFrame:
-    """Centres as a small DataFrame ``(cluster, x, y)``."""
-    return spark.createDataFrame([(int(c), float(v[0]), float(v[1])) for c, v in sorted(centres.items())],
-                                 "cluster int, x double, y double")
-
-
 def converge_k(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 300) -> tuple[Centres, dict]:
     """Lloyd rounds from k-means|| starting centres until the assignment is a
     fixed point: every centre equals the mean of its nearest points (the
