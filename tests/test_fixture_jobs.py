@@ -213,3 +213,19 @@ def test_feed_ingest_job_writes_every_kind(spark, scratch):
     assert summary[("employees", "quarantined", "short")] == 1
     trips = spark.read.parquet(os.path.join(out, "trips")).orderBy("line_no").collect()
     assert [str(t.trip_date) for t in trips] == ["2015-01-01", "2015-01-08", "2015-01-13", "2015-02-01", "None"]
+
+
+def test_lookup_last_record_wins_across_splits(spark, scratch):
+    codes = "".join(f"C{i % 5}|desc {i}\n" for i in range(60))
+    src = write_files(os.path.join(scratch, "in"), {
+        "b/relation_a.txt": "".join(f"{i}|{i * 10}|C{i % 6}\n" for i in range(12)),
+        "b/relation_b.txt": codes})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    try:
+        got = {r.product_id: r.product_desc for r in fq.product_desc_lookup(
+            fq.load_feed(spark, src), fq.load_feed(spark, src)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    last = {f"C{i % 5}": f"desc {i}" for i in range(60)}
+    assert got == {str(i): last.get(f"C{i % 6}") for i in range(12)}

@@ -74,3 +74,16 @@ def test_change_log_compacts_and_resolves(spark, scratch):
     assert got == [("", 6), ("a", 2), ("b", 7)]
     assert log.snapshots.versions() == [1]
     assert sorted((r.k or "", r.v) for r in log.read(upto=1).collect()) == [("", 5), ("a", 2), ("b", 1)]
+
+
+def test_long_running_stream_processes_arrivals(spark, sf001, scratch):
+    files = spark.read.parquet(os.path.join(sf001, "text_files.parquet"))
+    src, ckpt, out = (os.path.join(scratch, x) for x in ("src", "ckpt", "out"))
+    files.coalesce(1).write.parquet(src)
+    q = sq.start_word_count(spark, src, files.schema, ckpt, out, available_now=False)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert_same_rows(sq.read_word_counts(spark, out).collect(),
+                     [tuple(r) for r in space_split_word_count(files).collect()])
