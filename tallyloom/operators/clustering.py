@@ -172,7 +172,7 @@ def read_centres(spark, path: str) -> tuple[int | None, Centres]:
         F.split("value", "\t").getItem(0).cast("int").alias("cluster"),
         F.split(F.split("value", "\t").getItem(1), ",").alias("xy"),
         *([F.col("round")] if "round" in cols else []))
-    rows = parsed.collect()
+    rows = parsed.collect()  # one line per cluster
     rnd = max((r["round"] for r in rows), default=None) if "round" in cols else None
     centres = {r["cluster"]: (f32(float(r["xy"][0])), f32(float(r["xy"][1]))) for r in rows
                if rnd is None or r["round"] == rnd}

@@ -53,6 +53,7 @@ def global_ordinal(df: DataFrame, order: list, name: str = "ordinal") -> DataFra
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_start"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    # One row per partition: bounded by the partition count, not the data.
     out = tagged.join(F.broadcast(starts), "_pid")
     return out.select(*df.columns,
                       (F.coalesce(F.col("_start"), F.lit(0)) + local + 1).alias(name))
