@@ -141,3 +141,40 @@ def test_merge_latest_prefers_non_null_description_on_ties(spark, scratch):
     merge_latest(VersionedTable(spark, root), df, ["product_code"], ["revised_at", "product_desc"])
     got = {r.product_code: r.product_desc for r in VersionedTable(spark, root).read().collect()}
     assert got == {"C1": "alpha", "C2": "x"}
+
+
+def test_matrix_addition_commutes(spark, sf001):
+    from tallyloom.operators.matrix import cells_of, matrix_add
+    cells = spark.read.parquet(os.path.join(sf001, "matrix_cells.parquet"))
+    ab = sorted(matrix_add(cells_of(cells, "a"), cells_of(cells, "c")).collect())
+    ba = sorted(matrix_add(cells_of(cells, "c"), cells_of(cells, "a")).collect())
+    assert ab == ba
+
+
+def test_partial_sum_round_equals_one_lloyd_round(spark, sf001):
+    from tallyloom.operators.clustering import assign, lloyd, partial_sums, prepare_points
+    pts = prepare_points(spark.read.parquet(os.path.join(sf001, "points.parquet")))
+    one = lloyd(pts, kq.STEP_CENTRES, 1)[0].means
+    step = {r.cluster: (r.x, r.y) for r in partial_sums(assign(pts, kq.STEP_CENTRES)).collect()}
+    assert step.keys() == one.keys()
+    for c in step:
+        assert step[c] == pytest.approx(one[c], rel=1e-12)
+
+
+def test_reduce_side_and_map_side_lookups_agree_on_unique_keys(spark):
+    from tallyloom.operators.relational import lookup_join
+    facts = spark.createDataFrame([(i, f"K{i % 7}") for i in range(50)] + [(99, None)],
+                                  "product_id int, product_code string")
+    dim = spark.createDataFrame([(f"K{i}", f"d{i}") for i in range(5)], "product_code string, product_desc string")
+    j5 = lookup_join(facts, dim, "product_code", "product_desc", default="", strategy="shuffle").collect()
+    j6 = lookup_join(facts, dim, "product_code", "product_desc", strategy="broadcast").collect()
+    assert len(j5) == len(j6) == 51
+    assert sorted((r.product_id, r.product_desc or "") for r in j5) == \
+        sorted((r.product_id, r.product_desc or "") for r in j6)
+
+
+def test_word_counts_do_not_depend_on_input_partitioning(spark, sf001):
+    from tallyloom.operators.text import space_split_word_count, word_document_frequency
+    files = spark.read.parquet(os.path.join(sf001, "text_files.parquet"))
+    for op in (space_split_word_count, word_document_frequency):
+        assert sorted(op(files).collect()) == sorted(op(files.repartition(7)).collect())
