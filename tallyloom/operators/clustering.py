@@ -29,9 +29,11 @@ def f32(v: float) -> float:
 
 
 def equal_start(k: int) -> Centres:
-    """Every centre at (1/k, 1/k), as 32-bit floats."""
+    """Every centre at (1/k, 1/k), as 32-bit floats; no centres for k = 0."""
     if k < 0:
         raise ValueError("k must not be negative")
+    if k == 0:
+        return {}
     return {i: (f32(1.0 / k), f32(1.0 / k)) for i in range(k)}
 
 

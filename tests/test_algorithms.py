@@ -178,3 +178,11 @@ def test_word_counts_do_not_depend_on_input_partitioning(spark, sf001):
     files = spark.read.parquet(os.path.join(sf001, "text_files.parquet"))
     for op in (space_split_word_count, word_document_frequency):
         assert sorted(op(files).collect()) == sorted(op(files.repartition(7)).collect())
+
+
+def test_zero_centres_assign_nothing(spark, sf001):
+    from tallyloom.operators.clustering import equal_start
+    assert equal_start(0) == {}
+    pts = spark.read.parquet(os.path.join(sf001, "points.parquet"))
+    assert kq.kmeans_rounds(pts, k=0, rounds=3).count() == 0
+    assert kq.kmeans_assign(spark, sf001, centres={}).count() == 0
