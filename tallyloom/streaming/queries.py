@@ -143,6 +143,30 @@ def start_video_snapshot(spark, source_folder: str, schema: StructType, checkpoi
     return _start(crawls, handle, checkpoint, "append", available_now)
 
 
+CODE_ORDER = ["revised_at", "product_desc"]
+CODE_COLUMNS = ["product_code", "product_desc", "revised_at"]
+
+
+def start_product_code_upsert(spark, source_folder: str, schema: StructType, checkpoint: str,
+                              table_root: str, available_now: bool = True, files_per_batch: int = 1,
+                              compact_every: int = 20) -> StreamingQuery:
+    """Keep the current code table while code revisions stream in: per code,
+    the revision with the latest ``revised_at`` (ties to the greatest
+    description, null lowest); a late revision never replaces a newer one."""
+    log = ChangeLog(spark, table_root, ["product_code"], CODE_ORDER, compact_every=compact_every)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch.select(*CODE_COLUMNS), batch_id)
+
+    revisions = source(spark, source_folder, schema, files_per_batch)
+    return _start(revisions, handle, checkpoint, "append", available_now)
+
+
+def read_product_codes(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Table of :func:`start_product_code_upsert`."""
+    return read_result(spark, table_root, ["product_code"], CODE_ORDER)
+
+
 def start_inverted_index(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
                          available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Per-file inverted index of arriving text files.

@@ -87,3 +87,11 @@ def test_long_running_stream_processes_arrivals(spark, sf001, scratch):
         q.stop()
     assert_same_rows(sq.read_word_counts(spark, out).collect(),
                      [tuple(r) for r in space_split_word_count(files).collect()])
+
+
+def test_product_code_stream_keeps_latest_revision(spark, odd, scratch):
+    from tallyloom.plans.table_queries import product_code_upsert_job
+    codes = spark.read.parquet(os.path.join(odd, "product_codes.parquet"))
+    out = _two_waves(spark, codes, sq.start_product_code_upsert, scratch)
+    assert_same_rows(sq.read_product_codes(spark, out).collect(),
+                     [tuple(r) for r in product_code_upsert_job(spark, odd).collect()])
