@@ -155,6 +155,22 @@ def weekday_totals_mdy(spark: SparkSession, folder: str) -> DataFrame:
                           "trips", "active_vehicles", order="mdy", trim=False)
 
 
+def weekday_totals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and vehicles per base, month (``YYYY-MM``) and weekday, dates
+    read month first and untrimmed; an unreadable date gives month and
+    weekday ''."""
+    from tallyloom.functions.dates import lenient_date, weekday_label
+    trips = load_table(spark, folder, "base_trips")
+    d = lenient_date("trip_date", "mdy")
+    return (trips.select("base_number",
+                         F.coalesce(F.date_format(d, "yyyy-MM"), F.lit("")).alias("month"),
+                         weekday_label(d).alias("weekday"),
+                         F.col("trips").cast("bigint").alias("_t"),
+                         F.col("active_vehicles").cast("bigint").alias("_v"))
+            .groupBy("base_number", "month", "weekday")
+            .agg(F.sum("_t").alias("trips"), F.sum("_v").alias("active_vehicles")))
+
+
 def busiest_weekday(totals: DataFrame) -> DataFrame:
     """Per base, the weekday with the most trips; ties to the earlier label."""
     order = F.array_position(F.array(*[F.lit(x) for x in WEEKDAY_LABELS]), F.col("weekday"))
