@@ -1,15 +1,16 @@
-"""Lines and word occurrences of whole text files.
-
-A text file arrives as one row ``(name, body)``: from a Parquet table of
-files, or from a folder of raw files read whole. Lines end at LF; a CR right
-before the LF belongs to the terminator. A body that ends in a terminator has
-no empty line after it, and an empty body has no lines.
-
-Byte offsets need a running sum over the lines of a file, and word offsets a
-running sum over the words of a line. Both are window sums; the bodies are
-hash-partitioned by file name once, before they are exploded, so both windows
-reuse that partitioning and no line or word row is shuffled. A file is a
-single row, so one window partition never holds more than one file.
+"""Lines and word occurrences of text files.
+
+Lines end at LF; a CR right before the LF belongs to the terminator. A file
+that ends in a terminator has no empty line after it, and an empty file has
+no lines.
+
+Two inputs are supported. A table of whole files has one row ``(name, body)``
+per file (:func:`lines_of_bodies`): byte offsets are a running sum over the
+lines of a file and word offsets a running sum over the words of a line; the
+bodies are hash-partitioned by file name once, before they are exploded, so
+both windows reuse that partitioning and no line or word row is shuffled.
+A folder of raw files is read in splits (:func:`read_lines`), so no file is
+ever held in one row and a large file is read in parallel.
 """
 
 from __future__ import annotations
