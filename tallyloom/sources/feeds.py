@@ -25,8 +25,6 @@ from tallyloom.functions.text import (
 )
 from tallyloom.sources.lines import read_lines
 
-QUARANTINE_COLUMNS = ["file_path", "line_no", "reason", "record"]
-
 
 class Parsed(NamedTuple):
     """Accepted typed rows and quarantined records of one parse; ``tagged``
