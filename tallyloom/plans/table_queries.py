@@ -85,9 +85,13 @@ def product_desc_or_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_desc_or_blank(spark: SparkSession, folder: str) -> DataFrame:
-    """Every product with its code's current description, '' on a miss
-    (reduce-side join)."""
-    return products_with_description(spark, folder, default="", strategy="shuffle").select(
+    """Every product with its code's current description, '' on a miss.
+
+    The reduced code table is broadcast when small (it does not grow with
+    the products), so a code shared by a large share of the products never
+    concentrates in one task; a large code table takes a shuffle join.
+    """
+    return products_with_description(spark, folder, default="").select(
         "product_id", "product_price", "product_desc")
 
 
