@@ -46,7 +46,8 @@ def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tallyloom", description="Run a tallyloom batch job.")
     sub = p.add_subparsers(dest="job", required=True)
     for name, (fn, positional, options) in JOBS.items():
-        s = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0])
+        summary = " ".join((fn.__doc__ or "").strip().split("\n\n")[0].split())
+        s = sub.add_parser(name, help=summary.replace("``", ""))
         for arg in positional:
             s.add_argument(arg, type=int if arg == "k" else str)
         for opt, default in options.items():
