@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.tokens import WordEncoder
+from tallyloom.llm.tokens import word_encoder
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
@@ -81,7 +81,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, sequence = WordEncoder(tokenizer, spaces=False), TaskContext.get().partitionId() << 33
+        encoder, sequence = word_encoder(tokenizer, spaces=False), TaskContext.get().partitionId() << 33
         rows, waiting, held = [], [], 0
 
         def packed() -> list:

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Words remembered at a time, which takes less than 200 MB.
-REMEMBERED = 700_000
+#: Words remembered at a time, at most; they take less than 300 MB.
+REMEMBERED = 1_200_000
 
+_MARKS = frozenset(",.;:!?|")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
-_ODD_SPACE = re.compile(r"[^\S \n][ \n]|\n[^\S \n]|\0|\s\Z")
+_RUNS = ("  ", " \n", "\n ", "\n\n")
 
 
 class WordEncoder(dict):
@@ -33,20 +35,47 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.spaces = spaces
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        # A mark after a letter and a line end before a word are encoded apart
+        # from them, so that one entry serves a word wherever it stands.
+        if word[-1:] in _MARKS and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        if self.spaces and word[:1] == "\n" and word[1:2].isalpha():
+            return self["\n"] + self[word[1:]]
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array("I", self._encoded(word)).tobytes()
+        if len(self) >= REMEMBERED // 2:
+            # Words that are still in use come back from the older half.
+            self.older = dict(self)
             self.clear()
-        ids = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
         return ids
 
+    def _encoded(self, word: str) -> list[int]:
+        letters = word[1:] if self.spaces and word[:1] == " " else word
+        if letters.isascii() and letters.isalpha():
+            # One word for the model: there is nothing to split or normalise
+            # but the case, and a space in front is written as a letter.
+            whole = letters.lower() if not self.spaces else letters if letters is word else "\u0120" + letters
+            return [token.id for token in self.tokenizer.model.tokenize(whole)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def _words(self, text: str) -> list[str]:
         if not self.spaces:
             return text.replace("\n", " ").split(" ")
-        if "  " in text or "\n " in text or "\n\n" in text or not text.isprintable() and _ODD_SPACE.search(text):
+        if any(run in text for run in _RUNS) or not text.replace("\n", "").isprintable():
             return _BEFORE_SPACE.split(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
         return b"".join(map(self.__getitem__, self._words(text)))
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str, spaces: bool) -> WordEncoder:
+    """The encoder of this process, which remembers words from task to task."""
+    return WordEncoder(path, spaces)
