@@ -34,6 +34,7 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.spaces = spaces
         self.older: dict[str, bytes] = {}
 
@@ -60,7 +61,7 @@ class WordEncoder(dict):
             # One word for the model: there is nothing to split or normalise
             # but the case, and a space in front is written as a letter.
             whole = letters.lower() if not self.spaces else letters if letters is word else "\u0120" + letters
-            return [token.id for token in self.tokenizer.model.tokenize(whole)]
+            return [token.id for token in self.model.tokenize(whole)]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _words(self, text: str) -> list[str]:
