@@ -20,6 +20,10 @@ _MARKS = frozenset(",.;:!?|")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 _RUNS = ("  ", " \n", "\n ", "\n\n")
 
+#: Byte-level vocabularies write a byte that has no visible character of its own
+#: as one of those from U+0100 on: here the space and the upper bytes.
+_BYTE_LETTERS = {0x20: 0x120, **{0x80 + i: 0x122 + i for i in range(0x21)}, 0xAD: 0x143}
+
 
 class WordEncoder(dict):
     """Ids of words by word, as little-endian unsigned 32-bit integers.
@@ -57,10 +61,9 @@ class WordEncoder(dict):
 
     def _encoded(self, word: str) -> list[int]:
         letters = word[1:] if self.spaces and word[:1] == " " else word
-        if letters.isascii() and letters.isalpha():
-            # One word for the model: there is nothing to split or normalise
-            # but the case, and a space in front is written as a letter.
-            whole = letters.lower() if not self.spaces else letters if letters is word else "\u0120" + letters
+        if letters.isalpha() and (self.spaces or letters.isascii()):
+            # One word for the model: nothing to split, nor to normalise but the case.
+            whole = word.encode().decode("latin-1").translate(_BYTE_LETTERS) if self.spaces else word.lower()
             return [token.id for token in self.model.tokenize(whole)]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
