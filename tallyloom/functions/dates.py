@@ -45,3 +45,18 @@ def weekday_label(d) -> Column:
     """SUN..SAT label of a date (THR for Thursday); '' when the date is null."""
     labels = F.array(*[F.lit(x) for x in WEEKDAY_LABELS])
     return F.coalesce(F.get(labels, F.dayofweek(_col(d)) - 1), F.lit(""))
+
+
+def weekday_of(s, order: str = "mdy") -> Column:
+    """SUN..SAT label of ``a/b/c`` date text, read as :func:`lenient_date` does
+    but for any year; '' for any other form.
+
+    Weekdays repeat every 400 years, which are 4800 months or 146097 days.
+    """
+    s = _col(s)
+    first, second, year = (F.regexp_extract(s, _DATE_TEXT, i).try_cast("decimal(38,0)") for i in (1, 2, 3))
+    month, day = (first, second) if order == "mdy" else (second, first)
+    months = F.pmod(F.pmod(year, F.lit(400)) * 12 + F.pmod(month, F.lit(4800)) - 1, F.lit(4800)).cast("int")
+    start = F.make_date((F.lit(2000) + F.floor(months / 12)).cast("int"), (months % 12 + 1).cast("int"), F.lit(1))
+    moved = F.date_add(start, (F.pmod(day, F.lit(146097)) - 1).cast("int"))
+    return weekday_label(F.when(s.rlike(_DATE_TEXT), moved))

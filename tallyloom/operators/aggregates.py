@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import lenient_date, weekday_label
+from tallyloom.functions.dates import weekday_of
 from tallyloom.functions.text import trim_control
 
 
@@ -53,7 +53,7 @@ def weekday_totals(df: DataFrame, base: str, date_text: str, trips: str, vehicle
     b = trim_control(base) if trim else F.col(base)
     d = trim_control(date_text) if trim else F.col(date_text)
     return (df.select(b.alias("base_number"),
-                      weekday_label(lenient_date(d, order)).alias("weekday"),
+                      weekday_of(d, order).alias("weekday"),
                       F.col(trips).cast("bigint").alias("_t"),
                       F.col(vehicles).cast("bigint").alias("_v"))
             .groupBy("base_number", "weekday")

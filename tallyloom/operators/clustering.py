@@ -181,7 +181,7 @@ def read_centres(spark, path: str) -> tuple[int | None, Centres]:
     return rnd, centres
 
 
-def converge_k(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 300) -> tuple[Centres, dict]:
+def converge_k(points: DataFrame, k: int, seed: int = 7) -> tuple[Centres, dict]:
     """Lloyd rounds from k-means|| starting centres until the assignment is a
     fixed point: every centre equals the mean of its nearest points (the
     cluster sizes no longer change and no centre moves by more than 1e-9
@@ -189,19 +189,21 @@ def converge_k(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 300)
 
     Starting centres come from Spark ML's distributed k-means|| seeding. An
     empty cluster is re-seeded with the point farthest from its nearest
-    centre (a distributed top-1).
+    centre (a distributed top-1). Fewer than ``k`` distinct points are an error.
     """
+    if points.select("x", "y").distinct().limit(k).count() < k:
+        raise ValueError(f"there are fewer than {k} distinct points")
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, initMode="k-means||").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, initMode="k-means||").fit(vec)
     centres = {i: (float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())}
     while len(centres) < k:
         centres[len(centres)] = centres[0]
     sizes: dict = {}
     prev_sizes: dict = {}
-    for _ in range(max_rounds):
+    while True:
         rows = partial_sums(assign(points, centres)).collect()
         means = {r["cluster"]: (r["x"], r["y"]) for r in rows}
         sizes = {r["cluster"]: r["n"] for r in rows}

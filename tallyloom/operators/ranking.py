@@ -11,25 +11,18 @@ def _asc(c) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
 
-SMALL_K = 100_000
-
-
 def top_k(df: DataFrame, k: int, order: list, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` (a list of sort columns), with
     ``rank`` 1..n. ``k < 1`` is an error.
 
     Spark plans the limit as a bounded per-task top-k (``TakeOrderedAndProject``);
-    only the k winners are ranked, in one small task when k is small and by
-    :func:`global_ordinal` otherwise.
+    only the k winners are ranked, in one task.
     """
     if not isinstance(k, int) or k < 1:
         raise ValueError(f"k must be a positive integer, got {k!r}")
     order = [_asc(c) for c in order]
     winners = df.orderBy(*order).limit(k)
-    if k <= SMALL_K:
-        return winners.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    ranked = global_ordinal(winners, order, name=rank_col)
-    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
+    return winners.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def global_ordinal(df: DataFrame, order: list, name: str = "ordinal") -> DataFrame:

@@ -78,7 +78,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, value: str,
     if strategy == "broadcast":
         side, _ = size_checked_broadcast(lookup.select(key, value), max_broadcast_rows)
     elif strategy == "shuffle":
-        side = lookup.select(key, value).hint("merge")
+        # Dealt anew, the lookup no longer lies by key: both sides are then
+        # shuffled for the join, and Spark can split a key that many facts share.
+        parts = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        side = lookup.select(key, value).repartition(parts).hint("merge")
     else:
         raise ValueError("strategy must be 'broadcast' or 'shuffle'")
     out = facts.join(side.withColumnRenamed(key, "_lk"), F.col(key) == F.col("_lk"), "left").drop("_lk")

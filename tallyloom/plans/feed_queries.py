@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import lenient_date, weekday_label
+from tallyloom.functions.dates import weekday_of
 from tallyloom.functions.numbers import parse_decimal, parse_int
 from tallyloom.functions.text import (
     field_at, file_base_name, last_field, split_fields, tokens, trim_control,
@@ -185,7 +185,7 @@ def weekday_trips_dmy(feed: DataFrame) -> Parsed:
     quarantined = typed.where(bad).select("file_path", "line_no", F.lit("bad_number").alias("reason"),
                                           "record")
     totals = (typed.where(~bad)
-              .withColumn("weekday", weekday_label(lenient_date("_date", "dmy")))
+              .withColumn("weekday", weekday_of("_date", "dmy"))
               .groupBy("base_number", "weekday")
               .agg(F.sum(F.col("_t").cast("bigint")).alias("trips"),
                    F.sum(F.col("_v").cast("bigint")).alias("active_vehicles")))
@@ -206,7 +206,7 @@ def weekday_trips_mdy(feed: DataFrame) -> Parsed:
     quarantined = typed.where(F.col("_reason").isNotNull()).select(
         "file_path", "line_no", F.col("_reason").alias("reason"), "record")
     totals = (typed.where(F.col("_reason").isNull())
-              .withColumn("weekday", weekday_label(lenient_date("_date", "mdy")))
+              .withColumn("weekday", weekday_of("_date", "mdy"))
               .groupBy("base_number", "weekday")
               .agg(F.sum(F.col("_t").cast("bigint")).alias("trips"),
                    F.sum(F.col("_v").cast("bigint")).alias("active_vehicles")))

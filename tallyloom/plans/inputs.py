@@ -30,19 +30,28 @@ def load_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_cells(spark: SparkSession, path: str, *names: str) -> DataFrame:
-    """Matrix cells ``(row_id, col_id, value)``: from a Parquet table (keeping
-    the named matrices, all when none is named) or from raw ``row col value``
-    text lines, whose lines with fewer than three fields are skipped."""
+    """Matrix cells ``(row_id, col_id, value)`` of the named matrices, or of all
+    when none is named: from a Parquet table, or from a folder of raw ``row col
+    value`` lines, where file ``matrix_<name>.txt`` holds matrix ``<name>``.
+    Lines with fewer than three fields are skipped."""
     if _is_parquet(path):
         df = spark.read.parquet(path)
         if names:
             df = df.where(F.col("matrix_name").isin(*names))
         return df.select("row_id", "col_id", "value")
-    t = spark.read.text(path).select(tokens("value").alias("t")).where(F.size("t") >= 3)
+    lines = spark.read.text(path)
+    if names:
+        lines = lines.where(F.col("_metadata.file_name").isin(*[f"matrix_{n}.txt" for n in names]))
+    t = lines.select(tokens("value").alias("t")).where(F.size("t") >= 3)
     return t.select(F.col("t")[0].cast("int").alias("row_id"), F.col("t")[1].cast("int").alias("col_id"),
                     F.col("t")[2].cast("int").alias("value"))
 
 
+def load_matrix(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One matrix: ``name`` from a Parquet table, or all cells of a raw path."""
+    return load_cells(spark, path, *([name] if _is_parquet(path) else []))
+
+
 def load_points(spark: SparkSession, path: str) -> DataFrame:
     """Points ``(x, y)``: from a Parquet table or raw ``x,y`` lines (lines with
     fewer than two fields skipped)."""

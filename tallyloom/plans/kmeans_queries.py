@@ -61,11 +61,17 @@ def _centre_lines(df: DataFrame, round_no: int) -> DataFrame:
 
 def save_round(spark: SparkSession, output_path: str, round_no: int, means: DataFrame) -> None:
     """Save a round's centres as ``cluster<TAB>x,y`` lines under
-    ``<output>/centres/round=<n>``, replacing the previous round's output in
-    one committed write."""
-    lines = _centre_lines(means, round_no).select(
-        F.concat_ws("\t", "k", "v").alias("value"), "round")
-    lines.coalesce(1).write.mode("overwrite").partitionBy("round").text(f"{output_path}/centres")
+    ``<output>/centres/round=<n>``.
+
+    The first round replaces an earlier run's output. Later ones leave the
+    rounds before them in place, so a run that fails can go on from the last
+    round that was saved.
+    """
+    lines = _centre_lines(means, round_no).select(F.concat_ws("\t", "k", "v").alias("value"), "round").coalesce(1)
+    if round_no == 1:
+        lines.write.mode("overwrite").partitionBy("round").text(f"{output_path}/centres")
+    else:
+        lines.drop("round").write.mode("overwrite").text(f"{output_path}/centres/round={round_no}")
 
 
 def run_kmeans_job(spark: SparkSession, input_path: str, output_path: str, k: int = 2,
@@ -75,7 +81,8 @@ def run_kmeans_job(spark: SparkSession, input_path: str, output_path: str, k: in
 
     With ``resume`` the job reads the centres saved by the last completed
     round, lays them over the equal starting centres and runs the remaining
-    rounds. ``stop_after`` ends the run early after that round.
+    rounds; if none remain, it returns the saved centres. ``stop_after`` ends
+    the run early after that round.
     """
     pts = prepare_points(load_points(spark, input_path))
     centres = equal_start(k)
@@ -91,6 +98,9 @@ def run_kmeans_job(spark: SparkSession, input_path: str, output_path: str, k: in
         save_round(spark, output_path, r, result)
         _, saved = read_centres(spark, f"{output_path}/centres")
         centres = {c: saved.get(c, centres[c]) for c in centres}
+    if result is None:
+        return spark.createDataFrame([(c, *map(float, xy)) for c, xy in sorted(centres.items())],
+                                     "cluster int, x double, y double")
     return result
 
 

@@ -9,7 +9,7 @@ from tallyloom.operators.matrix import (
     cell_key, cells_of, matrix_add, matrix_multiply, matrix_sum, rows_by_column,
 )
 from tallyloom.operators.ranking import global_ordinal
-from tallyloom.plans.inputs import load_cells
+from tallyloom.plans.inputs import load_cells, load_matrix
 from tallyloom.sources.sinks import write_key_value, write_lines
 from tallyloom.sources.tables import load_table
 
@@ -39,7 +39,7 @@ def matrix_add_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_matrix_add_job(spark: SparkSession, a_path: str, b_path: str, output_path: str,
                        a_name: str = "a", b_name: str = "c") -> DataFrame:
     """Write ``(row,col,value)`` lines; fails if the output exists."""
-    r = matrix_add(load_cells(spark, a_path, a_name), load_cells(spark, b_path, b_name))
+    r = matrix_add(load_matrix(spark, a_path, a_name), load_matrix(spark, b_path, b_name))
     line = F.concat(F.lit("("), F.concat_ws(",", F.col("row_id").cast("string"),
                                              F.col("col_id").cast("string"),
                                              F.coalesce(F.col("value").cast("string"), F.lit("null"))),

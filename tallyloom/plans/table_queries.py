@@ -163,12 +163,12 @@ def weekday_totals_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and vehicles per base, month (``YYYY-MM``) and weekday, dates
     read month first and untrimmed; an unreadable date gives month and
     weekday ''."""
-    from tallyloom.functions.dates import lenient_date, weekday_label
+    from tallyloom.functions.dates import lenient_date, weekday_of
     trips = load_table(spark, folder, "base_trips")
     d = lenient_date("trip_date", "mdy")
     return (trips.select("base_number",
                          F.coalesce(F.date_format(d, "yyyy-MM"), F.lit("")).alias("month"),
-                         weekday_label(d).alias("weekday"),
+                         weekday_of("trip_date", "mdy").alias("weekday"),
                          F.col("trips").cast("bigint").alias("_t"),
                          F.col("active_vehicles").cast("bigint").alias("_v"))
             .groupBy("base_number", "month", "weekday")

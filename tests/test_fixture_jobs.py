@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyloom.plans import feed_queries as fq
 from tallyloom.plans import kmeans_queries as kq
@@ -152,6 +153,13 @@ def test_matrix_multiply_dense_and_sparse(spark, scratch):
     assert r[(0, 0)] == 14
 
 
+def test_matrix_multiply_tells_raw_files_by_name(spark, scratch):
+    src = write_files(os.path.join(scratch, "in"), {"matrix_a.txt": MATRIX_A, "matrix_b.txt": MATRIX_B, "notes.txt": "0 0 7\n"})
+    out = os.path.join(scratch, "out")
+    mq.run_matrix_multiply_job(spark, src, out)
+    assert sorted(read_output_lines(out)) == ["0 0\t19", "0 1\t22", "1 0\t43", "1 1\t50"]
+
+
 POINTS = "0,0\n1,1\n9,9\n10,10\n7\n"
 
 
@@ -170,6 +178,25 @@ def test_kmeans_job_rounds_and_resume(spark, scratch):
     assert resumed == r
 
 
+def test_kmeans_goes_on_after_a_failed_round(spark, scratch, monkeypatch):
+    src = write_files(os.path.join(scratch, "pts"), {"points.txt": POINTS})
+    out = os.path.join(scratch, "out")
+    save = kq.save_round
+
+    def failing(spark, path, number, means):
+        if number == 2:
+            means = means.withColumn("x", F.raise_error(F.lit("lost")).cast("double"))
+        save(spark, path, number, means)
+
+    monkeypatch.setattr(kq, "save_round", failing)
+    with pytest.raises(Exception, match="lost"):
+        kq.run_kmeans_job(spark, src, out, k=2, rounds=3)
+    monkeypatch.undo()
+    for _ in range(2):  # the second call finds a finished run
+        got = {x.cluster: (x.x, x.y) for x in kq.run_kmeans_job(spark, src, out, k=2, rounds=3, resume=True).collect()}
+        assert got == {0: (9.5, 9.5), 1: (0.5, 0.5)}
+
+
 def test_single_round_job(spark, scratch):
     src = write_files(os.path.join(scratch, "pts"), {"points.txt": POINTS})
     out = os.path.join(scratch, "out")

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import lenient_date, weekday_label
+from tallyloom.functions.dates import lenient_date, weekday_label, weekday_of
 from tallyloom.functions.numbers import parse_decimal, parse_int
 from tallyloom.functions.text import split_fields, strip_final_cr, tokens, trim_control, utf16_length
 
@@ -97,3 +97,10 @@ def test_weekday_labels(spark):
     values = ["1/1/2015", "1/13/2015", "2/1/2015", "n/a", None]
     got = _eval(spark, values, lambda c: weekday_label(lenient_date(c, "mdy")))
     assert got == ["THR", "TUE", "SUN", "", ""]
+
+
+def test_weekdays_of_any_year(spark):
+    values = ["1/1/12015", "1/1/0", "1/1/2015", "13/1/2014", "1/0/2015", "0/1/2015", "9999999/9999999/9999999", "1/1", None]
+    got = _eval(spark, values, lambda c: weekday_of(c, "mdy"))
+    assert got[:6] == ["THR", "SAT", "THR", "THR", "WED", "MON"] and got[6] and got[7:] == ["", ""]
+    assert _eval(spark, ["2/1/2015"], lambda c: weekday_of(c, "dmy")) == ["FRI"]

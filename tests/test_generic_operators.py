@@ -9,6 +9,8 @@ from tallyloom.sources.feeds import drop_short_records, read_delimited
 from tallyloom.sources.lines import read_lines
 from tests.helpers import write_files
 
+from pyspark.sql import functions as F
+
 
 def _records(spark, lines):
     return spark.createDataFrame([(i, ln) for i, ln in enumerate(lines)], "line_no bigint, record string")
@@ -104,20 +106,12 @@ def test_broadcast_guard_checks_rows_and_bytes(spark):
     assert size_checked_broadcast(wide, max_rows=1)[1] is False
 
 
-def test_top_k_ranks_match_for_small_and_large_k(spark):
-    from pyspark.sql import functions as F
-
+def test_top_k_breaks_ties_and_ranks_from_one(spark):
     from tallyloom.operators import ranking
     df = spark.range(0, 500).select((F.col("id") % 37).alias("score"), F.col("id").alias("key"))
-    order = [F.col("score").desc(), F.col("key").asc()]
-    small = [tuple(r) for r in ranking.top_k(df, 200, order).orderBy("rank").collect()]
-    old = ranking.SMALL_K
-    ranking.SMALL_K = 10
-    try:
-        large = [tuple(r) for r in ranking.top_k(df, 200, order).orderBy("rank").collect()]
-    finally:
-        ranking.SMALL_K = old
-    assert small == large and [r[2] for r in small] == list(range(1, 201))
+    got = [tuple(r) for r in ranking.top_k(df, 20, [F.col("score").desc(), F.col("key").asc()]).orderBy("rank").collect()]
+    want = sorted(((i % 37, i) for i in range(500)), key=lambda x: (-x[0], x[1]))[:20]
+    assert got == [(*x, n) for n, x in enumerate(want, 1)]
 
 
 def test_union_all_and_select_project_keep_duplicates(spark):
