@@ -136,7 +136,9 @@ def fingerprint_links(fps: DataFrame, most: int = 3) -> DataFrame:
             end = len(cell) if batch is None else int(np.searchsorted(cell, cell[-1]))
             rest = rows.iloc[end:]
             now = rows.iloc[:end]
-            a, b = _close_pairs(cell[:end], now["counts"].to_numpy(), now["fp"].to_numpy(), most)
+            # Unsigned, as NumPy counts the bits of a negative number's absolute value.
+            counts, points = (now[c].to_numpy("i8").view("u8") for c in ("counts", "fp"))
+            a, b = _close_pairs(cell[:end], counts, points, most)
             if len(a):
                 yield _tree_links(now["fp"].to_numpy(), a, b)
 

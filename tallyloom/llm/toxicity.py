@@ -32,18 +32,14 @@ def _with_probability(model, rows: DataFrame, category: str) -> DataFrame:
 
 def train_chain(labelled: DataFrame, categories: list[str], seed: int = 42) -> list:
     """Stages that add ``p_<category>`` for each category, in order, to rows
-    with ``_words``; [] if no row has all labels.
+    with ``_words``; [] if ``labelled`` has no rows.
 
     Each model is linear in the words present and the probabilities of the
     categories before it. It learns from probabilities that were predicted out
     of fold, since those of a model's own training rows are too good.
     """
-    known = labelled
-    for category in categories:
-        known = known.where(F.col(category).isNotNull())
-    sample = written(known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(SAMPLE)
-                     .select("_words", F.pmod(F.xxhash64("_words"), F.lit(FOLDS)).alias("_fold"),
-                             *[F.col(c).cast("double").alias(c) for c in categories]), "toxicity-sample")
+    sample = written(labelled.select("_words", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(FOLDS)).alias("_fold"),
+                                     *[F.col(c).cast("double").alias(c) for c in categories]), "toxicity-sample")
     count = sample.count()
     if not count:
         return []
@@ -78,7 +74,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], te
     """
     names = [c for c in docs.columns if c not in {f"p_{c}" for c in categories}]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"), words(F.col(text)).alias("_words"))
-    marked = labels.groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
+    # Labels are small, so they are sampled before any text is read for them.
+    marked = (labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+              .groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories]).dropna()
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
     stages = train_chain(rows.select(F.col("_row.doc_id").alias("doc_id"), "_words").join(marked, "doc_id"), categories)
     if stages:
         rows = stages[0].transform(rows)
