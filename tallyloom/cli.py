@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 from tallyloom.plans import feed_queries as fq
 from tallyloom.plans import kmeans_queries as kq
 from tallyloom.plans import matrix_queries as mq
+from tallyloom.plans import report_queries as rq
+from tallyloom.plans import search_queries as sq
 from tallyloom.plans import table_queries as tq
 from tallyloom.plans import text_queries as xq
 
@@ -34,6 +36,12 @@ JOBS = {
     "product-desc-lookup": (fq.run_product_desc_lookup_job, ["products", "lookup", "output"], {}),
     "feed-ingest": (fq.run_feed_ingest_job, ["input", "output"], {}),
     "relation-joins": (tq.run_relation_joins_job, ["products", "codes", "output_prefix"], {}),
+    "relation-joins-files": (fq.run_relation_joins_files_job, ["products", "codes", "output_prefix"], {}),
+    "parse-feed": (fq.run_parse_job, ["kind", "input", "output"], {}),
+    "daily-trips": (rq.run_daily_trips_current_job, ["input", "output"], {}),
+    "word-weights": (sq.run_tf_idf_index_job, ["input", "output"], {}),
+    "next-words": (sq.run_next_word_frequency_job, ["input", "output"], {}),
+    "search": (sq.run_ranked_search_job, ["input", "output", "queries"], {"k": 10}),
     "matrix-sum": (mq.run_matrix_sum_job, ["input", "output"], {}),
     "matrix-add": (mq.run_matrix_add_job, ["a", "b", "output"], {}),
     "matrix-multiply": (mq.run_matrix_multiply_job, ["input", "output"], {}),
@@ -49,7 +57,7 @@ def parser() -> argparse.ArgumentParser:
         summary = " ".join((fn.__doc__ or "").strip().split("\n\n")[0].split())
         s = sub.add_parser(name, help=summary.replace("``", ""))
         for arg in positional:
-            s.add_argument(arg, type=int if arg == "k" else str)
+            s.add_argument(arg, type=int if arg == "k" else str, nargs="+" if arg == "queries" else None)
         for opt, default in options.items():
             s.add_argument(f"--{opt.replace('_', '-')}", type=int, default=default)
         if name == "inverted-index":

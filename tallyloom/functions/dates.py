@@ -21,24 +21,22 @@ def lenient_date(s, order: str = "mdy") -> Column:
     ``order`` is ``"mdy"`` (month first) or ``"dmy"`` (day first). The date is
     1 January of the year plus (month - 1) months plus (day - 1) days, so month
     13 rolls into the next year and day 0 is the last day of the previous
-    month. Any other form, and numbers too large to be a date, give null.
+    month. Any other form, and dates outside years 1 to 9999, give null.
     """
     if order not in ("mdy", "dmy"):
         raise ValueError("order must be 'mdy' or 'dmy'")
     s = _col(s)
     matched = s.rlike(_DATE_TEXT)
 
-    def part(i):
-        return F.regexp_extract(s, _DATE_TEXT, i).try_cast("bigint")
+    def part(i, most):
+        # Numbers above ``most`` lead beyond year 9999 whatever the others are.
+        return F.least(F.regexp_extract(s, _DATE_TEXT, i).try_cast("decimal(38,0)"), F.lit(most)).cast("int")
 
-    first, second, year = part(1), part(2), part(3)
-    month, day = (first, second) if order == "mdy" else (second, first)
-    # Spark's date range is years 1 to 9999; keep every step inside it.
-    sane = (year.between(1, 9999) & month.between(0, 12 * 9000)
-            & day.between(0, 3_000_000))
-    base = F.make_date(year.cast("int"), F.lit(1), F.lit(1))
-    shifted = F.date_add(F.add_months(base, (month - 1).cast("int")), (day - 1).cast("int"))
-    return F.when(matched & sane, shifted)
+    first, second = (1, 2) if order == "mdy" else (2, 1)
+    months = part(3, 20_000) * 12 + part(first, 240_000) - 1
+    start = F.make_date(F.floor(months / 12).cast("int"), F.pmod(months, F.lit(12)) + 1, F.lit(1))
+    moved = F.date_add(start, part(second, 8_000_000) - 1)
+    return F.when(matched & F.year(moved).between(1, 9999), moved)
 
 
 def weekday_label(d) -> Column:

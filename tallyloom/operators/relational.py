@@ -55,10 +55,10 @@ def size_checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_
     """``broadcast(df)`` when it has at most ``max_rows`` rows taking at most
     ``max_bytes`` (measured as their JSON text), else ``df`` as is.
 
-    Returns ``(side, broadcast?)``. At most ``max_rows + 1`` rows are
-    measured, so the check costs one bounded pass over the side.
+    Returns ``(side, broadcast?)``. Every task measures its own rows, so the
+    check passes no rows on.
     """
-    measured = df.limit(max_rows + 1).agg(
+    measured = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))).alias("b")).first()
     small = measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes

@@ -16,8 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.relational import latest_per_key
+from tallyloom.sources.sinks import matching_paths
 
-_VERSION = re.compile(r"/v=(\d+)/")
+
+def finished_parts(spark: SparkSession, prefix: str) -> list:
+    """Numbers n of the folders ``<prefix>=<n>`` whose write has finished, in order."""
+    return sorted(int(re.search(r"=(\d+)/_SUCCESS$", path).group(1))
+                  for path in matching_paths(spark, f"{prefix}=*/_SUCCESS"))
 
 
 class VersionedTable:
@@ -31,14 +36,8 @@ class VersionedTable:
         return f"{self.root}/v={version:010d}"
 
     def versions(self) -> list:
-        """Committed version numbers, oldest first."""
-        try:
-            files = self.spark.read.parquet(self.root).inputFiles()
-        except Exception as exc:  # no committed version yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return []
-            raise
-        return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
+        """Numbers of the versions whose write has finished, oldest first."""
+        return finished_parts(self.spark, f"{self.root}/v")
 
     def latest_version(self, before: int | None = None) -> int | None:
         vs = [v for v in self.versions() if before is None or v < before]
@@ -55,23 +54,6 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self._path(version))
 
 
-def merge_latest(table: VersionedTable, batch: DataFrame, key: list, order: list,
-                 version: int | None = None) -> int:
-    """Merge ``batch`` into ``table`` keeping, per key, the row greatest by
-    ``order`` and then by its remaining columns (so exact ties resolve the
-    same way whatever the batch order, and re-applying a batch changes
-    nothing). Returns the version written.
-    """
-    base_v = table.latest_version(before=version)
-    base = table.read(base_v) if base_v is not None else None
-    cols = batch.columns
-    combined = batch if base is None else base.select(*cols).unionByName(batch)
-    merged = latest_per_key(combined, key, order, keep=[c for c in cols if c not in key])
-    target = version if version is not None else (0 if base_v is None else base_v + 1)
-    table.write(merged.select(*cols), target)
-    return target
-
-
 class ChangeLog:
     """A keyed result table kept as an append-only change log plus snapshots.
 
@@ -104,19 +86,12 @@ class ChangeLog:
         return latest_per_key(rows.drop("_batch"), self.key, order, keep=payload)
 
     def _changes(self, after: int | None, before: int | None = None) -> DataFrame | None:
+        ids = [i for i in self.batch_ids() if (after is None or i > after) and (before is None or i <= before)]
+        if not ids:
+            return None
         path = f"{self.root}/changes"
-        try:
-            df = self.spark.read.option("basePath", path).parquet(path)
-        except Exception as exc:  # nothing written yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        df = df.withColumnRenamed("batch", "_batch")
-        if after is not None:
-            df = df.where(F.col("_batch") > after)
-        if before is not None:
-            df = df.where(F.col("_batch") <= before)
-        return df
+        return (self.spark.read.option("basePath", path).parquet(*[f"{path}/batch={i}" for i in ids])
+                .withColumnRenamed("batch", "_batch"))
 
     def read(self, upto: int | None = None, snapshot_before: int | None = None) -> DataFrame | None:
         """The resolved table (as of batch ``upto`` when given), starting from
@@ -145,15 +120,7 @@ class ChangeLog:
 
     def batch_ids(self) -> list:
         """Ids of the recorded batches, oldest first."""
-        changes = self._changes(None)
-        if changes is None:
-            return []
-        found = set()
-        for f in changes.inputFiles():
-            m = re.search(r"/batch=(\d+)/", f)
-            if m:
-                found.add(int(m.group(1)))
-        return sorted(found)
+        return finished_parts(self.spark, f"{self.root}/changes/batch")
 
     def append(self, df: DataFrame) -> int:
         """Record ``df`` as the next batch; returns its id."""

@@ -17,13 +17,12 @@ from tallyloom.functions.text import (
 )
 from tallyloom.operators.aggregates import pipe_pieces
 from tallyloom.operators.ranking import top_k
-from tallyloom.operators.relational import latest_per_key, lookup_join
+from tallyloom.operators.relational import all_outer_joins, latest_per_key, lookup_join
 from tallyloom.plans.inputs import load_feed
 from tallyloom.sources.feeds import (
-    Parsed, feed_records, parse_employees, parse_movies, parse_relation_records, parse_trips,
-    parse_videos, tag_relations,
+    LAYOUTS, Layout, Parsed, feed_records, parse_all, parse_feed, parse_records, parse_relation_records, tag_relations,
 )
-from tallyloom.sources.sinks import write_key_value, write_lines, write_table
+from tallyloom.sources.sinks import JOIN_SUFFIXES, refuse_existing, write_joins, write_key_value, write_lines, write_table
 from tallyloom.sources.tables import load_table
 
 
@@ -44,87 +43,93 @@ def read_tagged_relations(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_delimited_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Typed trip rows from ``trips.csv`` feed lines."""
-    return parse_trips(_feed(spark, folder)).accepted
+    return parse_feed(_feed(spark, folder), "trips").accepted
 
 
 def read_delimited_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Typed movie rows from ``movies.dat`` feed lines."""
-    return parse_movies(_feed(spark, folder)).accepted
+    return parse_feed(_feed(spark, folder), "movies").accepted
 
 
 def read_delimited_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Typed video rows from ``videos.txt`` feed lines."""
-    return parse_videos(_feed(spark, folder)).accepted
+    return parse_feed(_feed(spark, folder), "videos").accepted
 
 
 def read_delimited_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Typed employee rows from ``employees.txt`` feed lines."""
-    return parse_employees(_feed(spark, folder)).accepted
+    return parse_feed(_feed(spark, folder), "employees").accepted
 
 
-FEED_PARSERS = {
-    "trips": parse_trips,
-    "movies": parse_movies,
-    "videos": parse_videos,
-    "employees": parse_employees,
-}
-
-
-def run_parse_job(spark: SparkSession, kind: str, input_path: str, output_path: str) -> Parsed:
-    """Parse one feed kind: accepted rows to ``output_path`` and quarantined
-    records to ``<output_path>_quarantine``, both as Parquet."""
-    parsed = FEED_PARSERS[kind](load_feed(spark, input_path))
+def run_parse_job(spark: SparkSession, kind: str, input_path: str, output_path: str) -> None:
+    """Parse one kind of feed file (``trips``, ``movies``, ``videos``,
+    ``employees``, ``products`` or ``codes``): accepted rows to ``output_path``
+    and quarantined records to ``<output_path>_quarantine``, both as Parquet."""
+    parsed = parse_feed(load_feed(spark, input_path), kind)
     write_table(parsed.accepted, output_path)
     write_table(parsed.quarantined, _quarantine_path(output_path))
-    return parsed
-
-
-def ingest_all(feed: DataFrame) -> dict:
-    """Parse every feed kind: ``{kind: Parsed}``, relation files included
-    (products and codes as text fields)."""
-    out = {k: p(feed) for k, p in FEED_PARSERS.items()}
-    products, codes, quarantined = parse_relation_records(feed)
-    out["products"] = Parsed(products, quarantined.where(file_base_name("file_path").contains("relation_a")))
-    out["codes"] = Parsed(codes, quarantined.where(~file_base_name("file_path").contains("relation_a")))
-    return out
-
-
-def ingest_summary(parsed: dict) -> DataFrame:
-    """Per feed kind: accepted rows and quarantined records by reason.
-
-    Each kind contributes one projection of its records with their reason,
-    so every record is parsed once.
-    """
-    parts = []
-    for kind, p in parsed.items():
-        if p.tagged is not None:
-            parts.append(p.tagged.select(F.lit(kind).alias("kind"), F.col("_reason").alias("reason")))
-        else:
-            parts.append(p.accepted.select(F.lit(kind).alias("kind"),
-                                           F.lit(None).cast("string").alias("reason")))
-            parts.append(p.quarantined.select(F.lit(kind).alias("kind"), F.col("reason")))
-    u = parts[0]
-    for d in parts[1:]:
-        u = u.unionByName(d)
-    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    return (u.groupBy("kind", status.alias("status"), "reason")
-            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse every raw feed file by kind; returns accepted and quarantined
-    counts per kind and reason."""
-    return ingest_summary(ingest_all(_feed(spark, folder)))
+    """Every raw feed record with its kind, status and reason, and its typed
+    columns where it was accepted."""
+    return parse_all(_feed(spark, folder))
 
 
 def run_feed_ingest_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write one typed Parquet table per feed kind under ``output_path/<kind>``
-    and its quarantine under ``output_path/<kind>_quarantine``."""
-    parsed = ingest_all(load_feed(spark, input_path))
-    for kind, p in parsed.items():
-        write_table(p.accepted, f"{output_path}/{kind}")
-        write_table(p.quarantined, f"{output_path}/{kind}_quarantine")
-    return ingest_summary(parsed)
+    and all rejected records, with their reason, under
+    ``output_path/quarantine``. The feed is parsed once, to
+    ``output_path/records``. Returns the number of records by kind, status and
+    reason."""
+    write_table(parse_all(load_feed(spark, input_path)), f"{output_path}/records")
+    records = spark.read.parquet(f"{output_path}/records")
+    for kind in LAYOUTS:
+        accepted = records.where((F.col("kind") == kind) & (F.col("status") == "accepted"))
+        write_table(accepted.select("file_path", "line_no", f"{kind}.*"), f"{output_path}/{kind}")
+    write_table(records.where(F.col("status") == "quarantined")
+                .select("file_path", "line_no", "kind", "reason", "record"), f"{output_path}/quarantine")
+    return records.groupBy("kind", "status", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---- joins of raw product and code lines ----------------------------------
+
+#: Both relations with inner empty fields kept and whole-number ids and prices.
+PRODUCT_LINES = Layout("relation_a.txt", lambda r: split_fields(r, "|"), 3, lambda f: {
+    "product_id": parse_int(field_at(f, 0)), "product_price": parse_int(field_at(f, 1)),
+    "product_code": field_at(f, 2)}, ("product_id", "product_price"))
+CODE_LINES = Layout("relation_b.txt", lambda r: split_fields(r, "|"), 2, lambda f: {
+    "product_code": field_at(f, 0), "product_desc": field_at(f, 1)})
+
+
+def _relation(feed: DataFrame, layout: Layout) -> Parsed:
+    return parse_records(feed_records(feed, layout.file_name), layout)
+
+
+def raw_relation_joins(products: DataFrame, codes: DataFrame) -> DataFrame:
+    """The four joins of parsed product and code lines, tagged by ``join_kind``."""
+    joined = all_outer_joins(products.drop("file_path", "line_no"), codes.drop("file_path", "line_no"), "product_code")
+    return joined.select("join_kind", "product_code", "product_id", "product_price", "product_desc")
+
+
+def relation_joins_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Inner, left, right and full joins of raw product and code lines."""
+    feed = _feed(spark, folder)
+    return raw_relation_joins(_relation(feed, PRODUCT_LINES).accepted, _relation(feed, CODE_LINES).accepted)
+
+
+def run_relation_joins_files_job(spark: SparkSession, products_path: str, codes_path: str,
+                                 output_prefix: str) -> None:
+    """Join the lines of ``relation_a.txt`` files with those of
+    ``relation_b.txt`` files and write the inner, left, right and full join to
+    ``<prefix>_join``, ``_leftOuterJoin``, ``_rightOuterJoin`` and
+    ``_fullOuterJoin``, and rejected lines to ``<prefix>_quarantine``. Fails
+    before it writes anything if one of the outputs exists."""
+    refuse_existing(spark, *[output_prefix + end for end in [*JOIN_SUFFIXES.values(), "_quarantine"]])
+    products = _relation(load_feed(spark, products_path), PRODUCT_LINES)
+    codes = _relation(load_feed(spark, codes_path), CODE_LINES)
+    write_joins(raw_relation_joins(products.accepted, codes.accepted), output_prefix)
+    write_table(products.quarantined.unionByName(codes.quarantined), output_prefix + "_quarantine", mode="errorifexists")
 
 
 # ---- genre counts -------------------------------------------------------

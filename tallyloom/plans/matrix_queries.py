@@ -30,6 +30,14 @@ def run_matrix_sum_job(spark: SparkSession, input_path: str, output_path: str) -
     return r
 
 
+def matrix_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of every row and of every column of each matrix, from one scan."""
+    lines = F.explode(F.array(F.struct(F.lit("row").alias("axis"), F.col("row_id").alias("line_id")),
+                              F.struct(F.lit("col").alias("axis"), F.col("col_id").alias("line_id")))).alias("line")
+    return (_cells(spark, folder).select("matrix_name", lines, "value").select("matrix_name", "line.*", "value")
+            .groupBy("matrix_name", "axis", "line_id").agg(F.sum(F.col("value").cast("bigint")).alias("total")))
+
+
 def matrix_add_job(spark: SparkSession, folder: str) -> DataFrame:
     """A + C over the cells of matrices 'a' and 'c'."""
     cells = _cells(spark, folder)

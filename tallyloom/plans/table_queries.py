@@ -13,7 +13,7 @@ from tallyloom.operators.ranking import top_k
 from tallyloom.operators.relational import (
     all_outer_joins, anti_lookup, filter_at_least, latest_per_key, lookup_join,
 )
-from tallyloom.sources.sinks import write_lines
+from tallyloom.sources.sinks import JOIN_SUFFIXES, refuse_existing, write_joins
 from tallyloom.sources.tables import load_table
 
 SALARY_THRESHOLD = 3_500_000
@@ -126,22 +126,15 @@ def relation_joins_job(spark: SparkSession, folder: str) -> DataFrame:
                           load_table(spark, folder, "product_codes"))
 
 
-JOIN_SUFFIXES = {"inner": "_join", "left": "_leftOuterJoin", "right": "_rightOuterJoin",
-                 "full": "_fullOuterJoin"}
-
-
 def run_relation_joins_job(spark: SparkSession, products_path: str, codes_path: str,
                            output_prefix: str) -> DataFrame:
-    """Write the four joins to ``<prefix>_join``, ``<prefix>_leftOuterJoin``,
-    ``<prefix>_rightOuterJoin`` and ``<prefix>_fullOuterJoin``; fails if an
-    output exists. The joined rows are computed once and persisted for the
-    four writes."""
-    result = relation_joins(spark.read.parquet(products_path), spark.read.parquet(codes_path)).persist()
-    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
-                               for c in ["product_code", "product_id", "product_price", "product_desc",
-                                         "revised_at"]])
-    for kind, suffix in JOIN_SUFFIXES.items():
-        write_lines(result.where(F.col("join_kind") == kind), output_prefix + suffix, line)
+    """Join Parquet tables of products and codes and write the four joins to
+    ``<prefix>_join``, ``<prefix>_leftOuterJoin``, ``<prefix>_rightOuterJoin``
+    and ``<prefix>_fullOuterJoin``; fails before it writes anything if one of
+    them exists."""
+    refuse_existing(spark, *[output_prefix + suffix for suffix in JOIN_SUFFIXES.values()])
+    result = relation_joins(spark.read.parquet(products_path), spark.read.parquet(codes_path))
+    write_joins(result, output_prefix)
     return result
 
 

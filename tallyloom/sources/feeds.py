@@ -13,6 +13,7 @@ Parsing is a single projection over the lines: no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,17 +42,23 @@ def read_feed_folder(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path, keep_cr=True).withColumnRenamed("file_name", "file_path")
 
 
+def _is_named(file_name: str) -> Column:
+    """Whether a path's last part is ``file_name``, in a form that reaches the scan."""
+    return F.col("file_path").endswith("/" + file_name) | (F.col("file_path") == file_name)
+
+
 def feed_records(feed: DataFrame, file_name: str | None = None,
                  name_prefix: str | None = None) -> DataFrame:
     """Records of the feed files named ``file_name`` (or starting with
     ``name_prefix``), in every batch folder: ``file_path, line_no, record``
     where ``record`` is the line with one final CR removed."""
-    base = file_base_name("file_path")
     cond = F.lit(True)
     if file_name is not None:
-        cond = cond & (base == file_name)
+        cond = cond & _is_named(file_name)
     if name_prefix is not None:
-        cond = cond & base.startswith(name_prefix)
+        # The plain test reaches the scan, the exact one doesn't.
+        cond = (cond & F.col("file_path").contains(name_prefix)
+                & file_base_name("file_path").startswith(name_prefix))
     return feed.where(cond).select("file_path", "line_no", strip_final_cr("line").alias("record"))
 
 
@@ -71,63 +78,112 @@ def tag_relations(feed: DataFrame) -> DataFrame:
     return recs.select("file_path", "line_no", rel.alias("relation"), "record")
 
 
-def parse_trips(feed: DataFrame) -> Parsed:
-    """``trips.csv``: base, month-first date, vehicles, trips; pieces split at ','
-    with empty pieces ignored and trimmed of control characters."""
-    recs = feed_records(feed, "trips.csv").withColumn("_p", tokens("record", ","))
-    p = [trim_control(field_at("_p", i)) for i in range(4)]
-    df = recs.select("*",
-                     p[0].alias("base_number"), p[1].alias("_date"),
-                     parse_int(p[2]).alias("active_vehicles"), parse_int(p[3]).alias("trips"))
-    reason = (F.when(F.size("_p") < 4, "short")
-              .when(F.col("active_vehicles").isNull() | F.col("trips").isNull(), "bad_number"))
-    return _split(df, reason, ["base_number", lenient_date("_date", "mdy").alias("trip_date"),
-                               "active_vehicles", "trips"])
-
-
-def parse_movies(feed: DataFrame) -> Parsed:
-    """``movies.dat``: ``id::title::genres``; a title may itself contain '::'."""
-    recs = feed_records(feed, "movies.dat").withColumn("_f", split_fields("record", "::"))
-    n = F.size("_f")
-    df = recs.select(
-        "*",
-        parse_long(field_at("_f", 0)).alias("movie_id"),
-        F.array_join(F.slice("_f", F.lit(2), F.greatest(n - 2, F.lit(0))), "::").alias("title"),
-        F.filter(F.split(last_field("_f"), r"\|", -1), lambda x: x != "").alias("genres"),
-    )
-    reason = F.when(n < 3, "short").when(F.col("movie_id").isNull(), "bad_number")
-    return _split(df, reason, ["movie_id", "title", "genres"])
-
-
-def parse_videos(feed: DataFrame) -> Parsed:
-    """``videos.txt``: id|uploader|age|genre|length|views|rating by position,
-    pieces split at '|' with empty pieces ignored."""
-    recs = feed_records(feed, "videos.txt").withColumn("_p", tokens("record", "|"))
-    p = [field_at("_p", i) for i in range(7)]
-    df = recs.select(
-        "*",
-        p[0].alias("video_id"), p[1].alias("uploader"), parse_int(p[2]).alias("age_days"),
-        p[3].alias("genre"), parse_int(p[4]).alias("length_s"), parse_long(p[5]).alias("views"),
-        parse_decimal(p[6]).alias("rating"),
-    )
-    nums = ["age_days", "length_s", "views", "rating"]
+class Layout(NamedTuple):
+    """How the records of one kind of feed file are read: the file's name, its
+    fields, how many it needs, and its typed columns by name."""
+
+    file_name: str
+    split: Callable[[Column], Column]
+    least: int
+    columns: Callable[[Column], dict[str, Column]]
+    numbers: tuple[str, ...] = ()
+
+
+def _trip(f: Column) -> dict[str, Column]:
+    p = [trim_control(field_at(f, i)) for i in range(4)]
+    return {"base_number": p[0], "trip_date": lenient_date(p[1], "mdy"), "active_vehicles": parse_int(p[2]),
+            "trips": parse_int(p[3])}
+
+
+def _movie(f: Column) -> dict[str, Column]:
+    title = F.array_join(F.slice(f, F.lit(2), F.greatest(F.size(f) - 2, F.lit(0))), "::")
+    return {"movie_id": parse_long(field_at(f, 0)), "title": title,
+            "genres": F.filter(F.split(last_field(f), r"\|", -1), lambda x: x != "")}
+
+
+def _video(f: Column) -> dict[str, Column]:
+    p = [field_at(f, i) for i in range(7)]
+    return {"video_id": p[0], "uploader": p[1], "age_days": parse_int(p[2]), "genre": p[3], "length_s": parse_int(p[4]),
+            "views": parse_long(p[5]), "rating": parse_decimal(p[6])}
+
+
+def _employee(f: Column) -> dict[str, Column]:
+    p = [trim_control(field_at(f, i)) for i in range(4)]
+    return {"emp_id": p[0], "dept_id": p[1], "salary": parse_int(p[2]), "emp_info": p[3]}
+
+
+def _texts(*names: str) -> Callable[[Column], dict[str, Column]]:
+    return lambda f: {name: field_at(f, i) for i, name in enumerate(names)}
+
+
+def _pieces(sep: str) -> Callable[[Column], Column]:
+    return lambda record: tokens(record, sep)
+
+
+#: Every kind of feed file. Empty pieces are ignored, but in movies, where a
+#: title may itself contain '::'.
+LAYOUTS = {
+    "trips": Layout("trips.csv", _pieces(","), 4, _trip, ("active_vehicles", "trips")),
+    "movies": Layout("movies.dat", lambda record: split_fields(record, "::"), 3, _movie, ("movie_id",)),
+    "videos": Layout("videos.txt", _pieces("|"), 7, _video, ("age_days", "length_s", "views", "rating")),
+    "employees": Layout("employees.txt", _pieces("|"), 4, _employee, ("salary",)),
+    "products": Layout("relation_a.txt", _pieces("|"), 3, _texts("product_id", "product_price", "product_code")),
+    "codes": Layout("relation_b.txt", _pieces("|"), 2, _texts("product_code", "product_desc")),
+}
+
+
+def parse_records(records: DataFrame, layout: Layout) -> Parsed:
+    """Typed rows and quarantined records of ``records`` (``file_path, line_no,
+    record``), all of the same kind."""
+    fields = records.withColumn("_f", layout.split(F.col("record")))
+    columns = layout.columns(F.col("_f"))
+    typed = fields.select("*", *[c.alias(name) for name, c in columns.items()])
     bad = F.lit(False)
-    for c in nums:
-        bad = bad | F.col(c).isNull()
-    reason = F.when(F.size("_p") < 7, "short").when(bad, "bad_number")
-    return _split(df, reason, ["video_id", "uploader", "age_days", "genre", "length_s",
-                               "views", "rating"])
-
-
-def parse_employees(feed: DataFrame) -> Parsed:
-    """``employees.txt``: id|dept|salary|info, pieces split at '|' with empty
-    pieces ignored and trimmed of control characters."""
-    recs = feed_records(feed, "employees.txt").withColumn("_p", tokens("record", "|"))
-    p = [trim_control(field_at("_p", i)) for i in range(4)]
-    df = recs.select("*", p[0].alias("emp_id"), p[1].alias("dept_id"),
-                     parse_int(p[2]).alias("salary"), p[3].alias("emp_info"))
-    reason = F.when(F.size("_p") < 4, "short").when(F.col("salary").isNull(), "bad_number")
-    return _split(df, reason, ["emp_id", "dept_id", "salary", "emp_info"])
+    for name in layout.numbers:
+        bad = bad | F.col(name).isNull()
+    return _split(typed, F.when(F.size("_f") < layout.least, "short").when(bad, "bad_number"), list(columns))
+
+
+def parse_feed(feed: DataFrame, kind: str) -> Parsed:
+    """Typed rows and quarantined records of one kind of feed file."""
+    return parse_records(feed_records(feed, LAYOUTS[kind].file_name), LAYOUTS[kind])
+
+
+def parse_all(feed: DataFrame) -> DataFrame:
+    """Every record of a feed once, from one scan: ``file_path, line_no, kind,
+    status, reason, record`` and a struct of typed columns for each kind.
+
+    ``status`` is ``accepted`` or ``quarantined``; ``reason`` is ``short``,
+    ``bad_number``, or ``unknown_kind`` for files that no layout names.
+    Accepted records fill the struct of their kind; only others keep ``record``.
+    """
+    def by_kind(value: Callable[[str, Layout], Column]) -> Column:
+        cases = F
+        for kind, layout in LAYOUTS.items():
+            cases = cases.when(F.col("kind") == kind, value(kind, layout))
+        return cases
+
+    kind = F
+    for name, layout in LAYOUTS.items():
+        kind = kind.when(_is_named(layout.file_name), name)
+    records = feed.select("file_path", "line_no", strip_final_cr("line").alias("record"), kind.alias("kind"))
+    fields = records.withColumn("_f", by_kind(lambda _, layout: layout.split(F.col("record"))))
+    typed = fields.select("*", *[
+        F.when((F.col("kind") == name) & (F.size("_f") >= layout.least),
+               F.struct(*[c.alias(n) for n, c in layout.columns(F.col("_f")).items()])).alias(name)
+        for name, layout in LAYOUTS.items()])
+
+    def fault(name: str, layout: Layout) -> Column:
+        bad = F.lit(False)
+        for number in layout.numbers:
+            bad = bad | F.col(f"{name}.{number}").isNull()
+        return F.when(F.col(name).isNull(), "short").when(bad, "bad_number")
+
+    judged = typed.withColumn("reason", F.when(F.col("kind").isNull(), "unknown_kind").otherwise(by_kind(fault)))
+    fine = F.col("reason").isNull()
+    return judged.select(
+        "file_path", "line_no", "kind", F.when(fine, "accepted").otherwise("quarantined").alias("status"), "reason",
+        F.when(~fine, F.col("record")).alias("record"), *[F.when(fine, F.col(name)).alias(name) for name in LAYOUTS])
 
 
 def parse_relation_records(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

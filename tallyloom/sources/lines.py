@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import WHITESPACE_TOKEN, file_base_name, strip_final_cr, utf16_length
+from tallyloom.session import written
 
 
 def read_text_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
@@ -152,7 +153,8 @@ def read_lines(spark: SparkSession, path: str, with_offsets: bool = False,
         F.coalesce(F.sum("_b").over(before), F.lit(0)).alias("_byte_base"),
         F.sum("_n").over(whole).alias("_lines"),
         (F.sum("_b").over(whole) == F.col("_size") + 1).alias("_open_end"))
-    side, _ = size_checked_broadcast(starts, max_broadcast_rows)
+    # Written, so that the text is read once for the counts and once for the lines.
+    side, _ = size_checked_broadcast(written(starts, "line-starts"), max_broadcast_rows)
     joined = raw.drop("_size").join(side, ["file_name", "_block"])
     line_no = (F.col("_line_base") + F.col("_seq") - F.col("_first")).cast("bigint")
     terminated = ~(F.col("_open_end") & (line_no == F.col("_lines") - 1))

@@ -7,7 +7,7 @@ the part files, read in name order, hold the lines in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,34 @@ def write_lines(df: DataFrame, path: str, line, mode: str = "errorifexists",
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a typed result as Parquet."""
     df.write.mode(mode).parquet(path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob ``pattern``, in any storage Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Raise ``FileExistsError`` if one of ``paths`` exists."""
+    there = [path for path in paths if matching_paths(spark, path)]
+    if there:
+        raise FileExistsError(f"output exists: {', '.join(there)}")
+
+
+JOIN_SUFFIXES = {"inner": "_join", "left": "_leftOuterJoin", "right": "_rightOuterJoin",
+                 "full": "_fullOuterJoin"}
+
+
+def write_joins(joined: DataFrame, output_prefix: str) -> None:
+    """Write rows tagged by ``join_kind`` as tab-separated lines, each kind to
+    its own output. They are joined once for the four writes."""
+    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
+                               for c in joined.columns if c != "join_kind"])
+    joined = joined.persist()
+    try:
+        for kind, suffix in JOIN_SUFFIXES.items():
+            write_lines(joined.where(F.col("join_kind") == kind), output_prefix + suffix, line)
+    finally:
+        joined.unpersist()

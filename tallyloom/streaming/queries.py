@@ -186,5 +186,8 @@ def start_inverted_index(spark, source_folder: str, schema: StructType, checkpoi
 
 
 def read_inverted_index(spark: SparkSession, table_root: str) -> DataFrame:
-    """The index kept by :func:`start_inverted_index`: all batches' rows."""
-    return spark.read.parquet(table_root).select("word", "file", "offsets", "n")
+    """The index kept by :func:`start_inverted_index`. Files of the same name
+    that came in different batches are one file, as in the batch index."""
+    parts = spark.read.parquet(table_root)
+    return parts.groupBy("word", "file").agg(
+        F.array_sort(F.flatten(F.collect_list("offsets"))).alias("offsets"), F.sum("n").alias("n"))

@@ -11,7 +11,6 @@ import pytest
 
 from tallyloom.operators.clustering import equal_start, f32
 from tallyloom.operators.matrix import matrix_multiply
-from tallyloom.operators.upsert import VersionedTable, merge_latest
 from tallyloom.plans import kmeans_queries as kq
 from tallyloom.plans import table_queries as tq
 from tallyloom.plans import text_queries as xq
@@ -132,15 +131,26 @@ def test_late_crawl_never_replaces_a_newer_one(spark, scratch):
     assert tq.video_table(spark, root).batch_ids() == [0, 1, 2]
 
 
-def test_merge_latest_prefers_non_null_description_on_ties(spark, scratch):
+def test_code_table_prefers_a_description_on_ties(spark, scratch):
     import datetime as dt
     t = dt.datetime(2021, 5, 5)
     rows = [("C1", None, t), ("C1", "alpha", t), ("C2", "x", t), ("C2", "y", dt.datetime(2020, 1, 1))]
     df = spark.createDataFrame(rows, "product_code string, product_desc string, revised_at timestamp_ntz")
     root = os.path.join(scratch, "codes")
-    merge_latest(VersionedTable(spark, root), df, ["product_code"], ["revised_at", "product_desc"])
-    got = {r.product_code: r.product_desc for r in VersionedTable(spark, root).read().collect()}
-    assert got == {"C1": "alpha", "C2": "x"}
+    tq.apply_code_revisions(spark, root, df)
+    assert {r.product_code: r.product_desc for r in tq.read_code_table(spark, root).collect()} == {"C1": "alpha", "C2": "x"}
+
+
+def test_unfinished_snapshot_is_not_read(spark, scratch):
+    import datetime as dt
+    root = os.path.join(scratch, "codes")
+    for i, desc in enumerate(["one", "two"]):
+        rows = [("C1", desc, dt.datetime(2021, 5, 5 + i))]
+        df = spark.createDataFrame(rows, "product_code string, product_desc string, revised_at timestamp_ntz")
+        tq.apply_code_revisions(spark, root, df, compact_every=1)
+    os.remove(os.path.join(root, "snapshot", "v=0000000001", "_SUCCESS"))
+    assert tq.code_table(spark, root).snapshots.versions() == [0]
+    assert [r.product_desc for r in tq.read_code_table(spark, root).collect()] == ["two"]
 
 
 def test_matrix_addition_commutes(spark, sf001):

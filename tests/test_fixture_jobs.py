@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.plans import feed_queries as fq
 from tallyloom.plans import kmeans_queries as kq
 from tallyloom.plans import matrix_queries as mq
+from tallyloom.plans import report_queries as rq
 from tallyloom.plans import table_queries as tq
 from tallyloom.plans import text_queries as xq
 from tests.helpers import read_output_lines, write_files
@@ -109,7 +110,7 @@ def test_relation_joins_write_four_outputs(spark, scratch):
     tq.run_relation_joins_job(spark, p_path, c_path, prefix)
     counts = {s: len(read_output_lines(prefix + s)) for s in tq.JOIN_SUFFIXES.values()}
     assert counts == {"_join": 4, "_leftOuterJoin": 5, "_rightOuterJoin": 5, "_fullOuterJoin": 6}
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         tq.run_relation_joins_job(spark, p_path, c_path, prefix)
 
 
@@ -230,7 +231,7 @@ def test_inverted_index_job_postings(spark, scratch):
 def test_feed_ingest_job_writes_every_kind(spark, scratch):
     src = write_files(os.path.join(scratch, "in"), {
         "batch00/movies.dat": MOVIES, "batch00/trips.csv": "base_number,date,active_vehicles,trips\n" + TRIPS,
-        "batch00/videos.txt": VIDEOS, "batch00/employees.txt": EMPLOYEES, **RELATIONS})
+        "batch00/videos.txt": VIDEOS, "batch00/employees.txt": EMPLOYEES, "batch00/notes.md": "a note\n", **RELATIONS})
     out = os.path.join(scratch, "out")
     summary = {(r.kind, r.status, r.reason): r.n for r in fq.run_feed_ingest_job(spark, src, out).collect()}
     assert summary[("trips", "quarantined", "bad_number")] == 1
@@ -238,6 +239,13 @@ def test_feed_ingest_job_writes_every_kind(spark, scratch):
     assert summary[("movies", "quarantined", "short")] == 1
     assert summary[("videos", "quarantined", "short")] == 5
     assert summary[("employees", "quarantined", "short")] == 1
+    assert summary[(None, "quarantined", "unknown_kind")] == 1
+    for kind, first in {"movies": [1, "Alpha (1995)", ["Animation", "Comedy"]], "employees": ["e1", "d1", 3500000, "at the threshold"],
+                        "products": ["1", "100", "K"], "codes": ["K", "kitchen"]}.items():
+        row = spark.read.parquet(os.path.join(out, kind)).orderBy("line_no").first()
+        assert list(row)[2:] == first
+    notes = spark.read.parquet(os.path.join(out, "quarantine")).where("reason = 'unknown_kind'").collect()
+    assert [n.record for n in notes] == ["a note"]
     trips = spark.read.parquet(os.path.join(out, "trips")).orderBy("line_no").collect()
     assert [str(t.trip_date) for t in trips] == ["2015-01-01", "2015-01-08", "2015-01-13", "2015-02-01", "None"]
 
@@ -256,3 +264,43 @@ def test_lookup_last_record_wins_across_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     last = {f"C{i % 5}": f"desc {i}" for i in range(60)}
     assert got == {str(i): last.get(f"C{i % 6}") for i in range(12)}
+
+
+def test_parse_job_writes_rows_and_quarantine(spark, scratch):
+    src = write_files(os.path.join(scratch, "in"), {"batch00/employees.txt": EMPLOYEES})
+    out = os.path.join(scratch, "out")
+    fq.run_parse_job(spark, "employees", src, out)
+    assert [r.salary for r in spark.read.parquet(out).orderBy("line_no").collect()] == [3500000, 3499999, 4000000]
+    assert [r.reason for r in spark.read.parquet(out + "_quarantine").collect()] == ["short"]
+
+
+def test_joins_of_raw_relation_lines(spark, scratch):
+    src = write_files(os.path.join(scratch, "in"), {
+        "b/relation_a.txt": "1|100|K\r\n2|x|K\n3|300| K\n4|400||5\n5|1\n", "b/relation_b.txt": "K|kitchen\nK|kit|more\nT|\n|blank\n"})
+    prefix = os.path.join(scratch, "joined")
+    os.makedirs(prefix + "_fullOuterJoin")
+    with pytest.raises(FileExistsError):
+        fq.run_relation_joins_files_job(spark, src, src, prefix)
+    assert not os.path.exists(prefix + "_join")
+    prefix = os.path.join(scratch, "again")
+    fq.run_relation_joins_files_job(spark, src, src, prefix)
+    inner = ["\t4\t400\tblank", "K\t1\t100\tkit", "K\t1\t100\tkitchen"]
+    assert sorted(read_output_lines(prefix + "_join")) == inner
+    assert sorted(read_output_lines(prefix + "_fullOuterJoin")) == sorted([*inner, " K\t3\t300\tnull"])
+    rejected = spark.read.parquet(prefix + "_quarantine").collect()
+    assert sorted((r.record, r.reason) for r in rejected) == [("2|x|K", "bad_number"), ("5|1", "short"), ("T|", "short")]
+
+
+def test_daily_trips_set_unreadable_dates_aside(spark, scratch):
+    import datetime as dt
+    at = dt.datetime(2016, 1, 1)
+    rows = [("B1", "1/1/2015", 1, 10, at), ("B1", "01/1/2015", 2, 20, at + dt.timedelta(1)), ("B1", "1/7/2015", 3, 40, at),
+            ("B1", "1/8/2015", 3, None, at), ("B1", "n/a", 1, 1, at), ("B1", "13/1/9999", 1, 1, at), ("B1", None, 1, 1, at)]
+    src, out = os.path.join(scratch, "trips.parquet"), os.path.join(scratch, "out")
+    spark.createDataFrame(rows, "base_number string, trip_date string, active_vehicles int, trips int, "
+                                "reported_at timestamp_ntz").write.parquet(src)
+    rq.run_daily_trips_current_job(spark, src, out)
+    got = spark.read.parquet(out).orderBy("trip_date").collect()
+    assert [(str(r.trip_date), r.trips, r.trips_7d) for r in got] == [
+        ("2015-01-01", 20, 20.0), ("2015-01-07", 40, 30.0), ("2015-01-08", None, 40.0)]
+    assert spark.read.parquet(out + "_quarantine").count() == 3

@@ -30,11 +30,12 @@ def lenient(text: str, order: str):
         return None
     a, b, y = map(int, m.groups())
     mo, d = (a, b) if order == "mdy" else (b, a)
-    if not (1 <= y <= 9999 and 0 <= mo <= 108000 and 0 <= d <= 3_000_000):
-        return None
     yy, mm = divmod((y * 12) + (mo - 1), 12)
+    # Python's dates begin at year 1, so years before it are counted from 400 years later.
+    later = 400 if yy < 1 else 0
     try:
-        return dt.date(yy, mm + 1, 1) + dt.timedelta(days=d - 1)
+        first = dt.date(yy + later, mm + 1, 1).toordinal() - (146097 if later else 0)
+        return dt.date.fromordinal(first + d - 1)
     except (ValueError, OverflowError):
         return None
 
@@ -93,6 +94,12 @@ def test_lenient_dates_roll_over(spark, values):
         assert got == [lenient(v, order) for v in values]
 
 
+def test_dates_at_the_ends_of_the_calendar(spark):
+    values = ["13/1/0", "1/1/0", "0/1/10000", "13/1/9999", "1/400/0", "1/1/99999999999999999999999999999999999999999"]
+    got = _eval(spark, values, lambda c: lenient_date(c).cast("string"))
+    assert got == ["0001-01-01", None, "9999-12-01", None, "0001-02-03", None]
+
+
 def test_weekday_labels(spark):
     values = ["1/1/2015", "1/13/2015", "2/1/2015", "n/a", None]
     got = _eval(spark, values, lambda c: weekday_label(lenient_date(c, "mdy")))
