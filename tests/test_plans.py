@@ -81,3 +81,8 @@ def test_document_frequency_is_one_aggregation(spark, folder):
 def test_four_joins_are_broadcast(spark, folder):
     p = plan(tq.relation_joins_job(spark, folder))
     assert "SortMergeJoin" not in p and p.count("BroadcastHashJoin") == 2
+
+
+def test_feeds_are_pruned_by_name_and_ingested_in_one_scan(spark, folder):
+    assert "StringEndsWith(file_path,/trips.csv)" in plan(fq.read_delimited_trips(spark, folder))
+    assert plan(fq.feed_ingest_job(spark, folder)).count("FileScan parquet") == 1

@@ -95,3 +95,14 @@ def test_product_code_stream_keeps_latest_revision(spark, odd, scratch):
     out = _two_waves(spark, codes, sq.start_product_code_upsert, scratch)
     assert_same_rows(sq.read_product_codes(spark, out).collect(),
                      [tuple(r) for r in product_code_upsert_job(spark, odd).collect()])
+
+
+def test_files_of_one_name_from_different_batches_are_one_file(spark, scratch):
+    schema = "file_name string, body string"
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    files = spark.createDataFrame([("x/a.txt", "to be\n"), ("y/a.txt", "be to to\n")], schema)
+    _land(files, src, [files.where("file_name = 'x/a.txt'"), files.where("file_name = 'y/a.txt'")])
+    sq.start_inverted_index(spark, src, files.schema, os.path.join(scratch, "ckpt"), out).awaitTermination()
+    want = index_by_file(token_occurrences(files)).collect()
+    assert len(want) == 2
+    assert_same_rows(sq.read_inverted_index(spark, out).collect(), [tuple(r) for r in want])
