@@ -96,8 +96,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
             return out
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encoder.encode(text or "") + end
+            for doc_id, encoded in zip(batch["doc_id"].astype("Int64"), encoder.encode_all(batch["text"])):
+                ids = encoded + end
                 total, start = len(ids) // 4, 0
                 while total - start >= capacity:
                     rows.append((doc_id, start, capacity, total, sequence, 0, ids[4 * start:4 * (start + capacity)]))

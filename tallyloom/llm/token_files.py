@@ -99,8 +99,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
                                  "counts": [list(counts)], "blocks": [packed]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids.append(encoder.encode(text or "") + end)
+            for doc_id, encoded in zip(batch["doc_id"].astype("Int64"), encoder.encode_all(batch["text"])):
+                ids.append(encoded + end)
                 doc_ids.append(None if doc_id is pd.NA else int(doc_id))
                 counts.append(len(ids[-1]) // 4)
                 held += counts[-1]

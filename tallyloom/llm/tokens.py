@@ -7,14 +7,21 @@ up is much cheaper than encoding it again.
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
+from codecs import charmap_decode
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words remembered at a time, at most; they take less than 300 MB.
 REMEMBERED = 1_200_000
+#: Characters of the texts that are cut into words at a time, about.
+TOGETHER = 12_000_000
 
 _MARKS = frozenset(",.;:!?|")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -22,7 +29,8 @@ _RUNS = ("  ", " \n", "\n ", "\n\n")
 
 #: Byte-level vocabularies write a byte that has no visible character of its own
 #: as one of those from U+0100 on: here the space and the upper bytes.
-_BYTE_LETTERS = {0x20: 0x120, **{0x80 + i: 0x122 + i for i in range(0x21)}, 0xAD: 0x143}
+_BYTE_LETTERS = "".join(map(chr, range(256))).translate(
+    {0x20: 0x120, **{0x80 + i: 0x122 + i for i in range(0x21)}, 0xAD: 0x143})
 
 
 class WordEncoder(dict):
@@ -63,23 +71,50 @@ class WordEncoder(dict):
         letters = word[1:] if self.spaces and word[:1] == " " else word
         if letters.isalpha() and (self.spaces or letters.isascii()):
             # One word for the model: nothing to split, nor to normalise but the case.
-            whole = word.encode().decode("latin-1").translate(_BYTE_LETTERS) if self.spaces else word.lower()
+            whole = charmap_decode(word.encode(), "strict", _BYTE_LETTERS)[0] if self.spaces else word.lower()
             return [token.id for token in self.model.tokenize(whole)]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
-    def _words(self, text: str) -> list[str]:
+    def _marked(self, text: str) -> str | None:
+        """``text`` with NUL where one word ends and the next begins; None if
+        it has white space or a NUL that needs a closer look."""
         if not self.spaces:
-            return text.replace("\n", " ").split(" ")
+            return None if "\0" in text else text.replace("\n", "\0").replace(" ", "\0")
         if any(run in text for run in _RUNS) or not text.replace("\n", "").isprintable():
-            return _BEFORE_SPACE.split(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+            return None
+        return text.replace(" ", "\0 ").replace("\n", "\0\n")
 
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, self._words(text)))
+        """The ids of a whole text, word by word."""
+        words = _BEFORE_SPACE.split(text) if self.spaces else text.replace("\n", " ").split(" ")
+        return b"".join(map(self.__getitem__, words))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each whole text, in order; none for null."""
+        group, held = [], 0
+        for text in texts:
+            group.append(text or "")
+            held += len(group[-1])
+            if held >= TOGETHER:
+                yield from self._encode_group(group)
+                group, held = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        """Looks up each distinct word of ``texts`` once."""
+        lists = pc.split_pattern(pa.array(map(self._marked, texts), pa.large_string()), "\0")
+        words = lists.flatten().dictionary_encode()
+        ids = pa.array(map(self.__getitem__, words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids, mask=lists.is_null()),
+                                pa.scalar(b"", pa.large_binary()))
+        for text, found in zip(texts, joined):
+            yield self.encode(text) if found.as_py() is None else found.as_py()
 
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str, spaces: bool) -> WordEncoder:
     """The encoder of this process, which remembers words from task to task."""
-    return WordEncoder(path, spaces)
+    encoder = WordEncoder(path, spaces)
+    # Searching so many words for reference cycles takes long and finds none.
+    gc.freeze()
+    return encoder
