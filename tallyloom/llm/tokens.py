@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 #: Words remembered at a time, at most; they take less than 300 MB.
 REMEMBERED = 1_200_000
 #: Characters of the texts that are cut into words at a time, about.
-TOGETHER = 12_000_000
+TOGETHER = 8_000_000
 
 _MARKS = frozenset(",.;:!?|")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -104,11 +104,11 @@ class WordEncoder(dict):
         """Looks up each distinct word of ``texts`` once."""
         lists = pc.split_pattern(pa.array(map(self._marked, texts), pa.large_string()), "\0")
         words = lists.flatten().dictionary_encode()
-        ids = pa.array(map(self.__getitem__, words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        ids = pa.array(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary()).take(words.indices)
         joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids, mask=lists.is_null()),
                                 pa.scalar(b"", pa.large_binary()))
-        for text, found in zip(texts, joined):
-            yield self.encode(text) if found.as_py() is None else found.as_py()
+        for text, found in zip(texts, joined.to_numpy(zero_copy_only=False)):
+            yield self.encode(text) if found is None else found
 
 
 @lru_cache(maxsize=2)
