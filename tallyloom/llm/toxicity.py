@@ -78,7 +78,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], te
     marked = (labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
               .groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories]).dropna()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
-    stages = train_chain(rows.select(F.col("_row.doc_id").alias("doc_id"), "_words").join(marked, "doc_id"), categories)
+    # SAMPLE bounds what is broadcast, and only the texts that it marks are split into words.
+    chosen = docs.select("doc_id", F.col(text).alias("_text")).join(F.broadcast(marked), "doc_id")
+    stages = train_chain(chosen.withColumn("_words", words("_text")), categories)
     if stages:
         rows = stages[0].transform(rows)
         for category, before, model in zip(categories, stages[1::2], stages[2::2]):
