@@ -33,6 +33,7 @@ def test_word_encoder_equals_the_tokenizer(name, spaces):
     for text in filter(None, ODD_TEXTS):
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, repr(text[:40])
+    assert list(encoder.encode_all(ODD_TEXTS)) == [encoder.encode(text or "") for text in ODD_TEXTS]
 
 
 @pytest.mark.parametrize("count", [0, 1, 255, 256, 257, 3000])
