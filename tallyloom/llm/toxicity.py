@@ -13,11 +13,17 @@ from tallyloom.session import written
 #: Labelled documents that the models learn from, at most.
 SAMPLE = 20_000
 FOLDS = 2
+#: Labelled documents that a word or word start must stand in to count.
+LEAST_DOCUMENTS = 4
+#: Letters of a word's start, which counts as well, as words vary in their endings.
+START = 4
 
 
 def words(text) -> Column:
-    """The distinct words of a text in lower case; none for null."""
-    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"))
+    """The distinct words of a text in lower case and, marked by a hyphen, the
+    start of each, as often as distinct words have it; none for null."""
+    whole = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"))
+    return F.flatten(F.transform(whole, lambda word: F.array(word, F.concat(F.substring(word, 1, START), F.lit("-")))))
 
 
 def _model(features: str, label: str) -> LogisticRegression:
@@ -43,9 +49,8 @@ def train_chain(labelled: DataFrame, categories: list[str], seed: int = 42) -> l
     count = sample.count()
     if not count:
         return []
-    # A rarer word says more about the documents that hold it than about a category.
-    vocabulary = CountVectorizer(inputCol="_words", outputCol="_present", binary=True,
-                                 minDF=max(min(4, count), count / 60)).fit(sample)
+    vocabulary = CountVectorizer(inputCol="_words", outputCol="_present",
+                                 minDF=min(LEAST_DOCUMENTS, count)).fit(sample)
     rows, stages = vocabulary.transform(sample).drop("_words").persist(), [vocabulary]
     for at, category in enumerate(categories):
         before = VectorAssembler(inputCols=["_present", *[f"p_{c}" for c in categories[:at]]], outputCol=f"_in_{category}")

@@ -211,6 +211,16 @@ def test_toxic_words_are_learned(spark):
     assert {r.p_toxic for r in toxicity.score_toxicity(docs, labels.limit(0), ["odd", "toxic"]).collect()} == {None}
 
 
+def test_toxic_words_are_learned_whatever_their_ending(spark):
+    pick = random.Random(7)
+    # Made-up words; each marker stands in one text only.
+    texts = [" ".join(pick.choices("sun rain wind snow cloud storm".split(), k=20)) + (f" vile{i}x vile{i}y" if i % 4 == 0 else f" calm{i}")
+             for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)], "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(_docs(spark, texts), labels, ["toxic"]).orderBy("doc_id").collect()
+    assert [r.p_toxic >= 0.5 for r in rows] == [i % 4 == 0 for i in range(200)]
+
+
 def test_checksums_are_of_little_endian_ids(spark):
     ids = np.array([1, 2, 70000], "<u4").tobytes()
     assert spark.range(1).select(F.crc32(F.lit(bytearray(ids)))).first()[0] == zlib.crc32(ids)
