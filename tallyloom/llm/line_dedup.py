@@ -7,54 +7,83 @@ from pyspark.sql import functions as F
 
 from tallyloom.session import written
 
+#: How many lines away from a line its surroundings are compared.
+DISTANCES = (1, 2, 3, 4, 5, 6, 7, 8, 12, 16, 32, 64)
+
 
 def _line_hash(line) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def site_boilerplate(pages: DataFrame, site: str, text: str, ratio: float, least_pages: int) -> DataFrame:
-    """The boilerplate lines of each site: ``_site`` and ``_lines``, hashes of
-    lines that stand on more than ``ratio`` of the site's pages and on at least
-    ``least_pages`` of them.
+def _site_key(site: str) -> Column:
+    return F.coalesce(F.concat(F.lit("="), F.col(site)), F.lit("")).alias("_site")
+
 
-    Pages with the same text count as one, so copies of a page don't turn its
-    lines into boilerplate. A site has at most (mean lines of a page / ratio)
-    such lines, so its list stays short however many pages it has.
+def _line_hashes(text: str) -> Column:
+    """Hashes of the lines of ``text`` that are not blank, in order."""
+    return F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), _line_hash)
+
+
+def frequent_lines(pages: DataFrame, site: str, text: str, ratio: float, least_pages: int) -> DataFrame:
+    """``_site``, ``_line`` (a hash) and ``_n`` of lines that stand on ``_n``
+    pages of a site: more than ``ratio`` of them and at least ``least_pages``.
+
+    Pages with the same text count as one. A site has at most (mean lines of a
+    page / ratio) such lines, so they stay few however many pages it has.
     """
-    distinct = pages.select(
-        F.coalesce(F.concat(F.lit("="), F.col(site)), F.lit("")).alias("_site"), F.xxhash64(text).alias("_page"),
-        F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), _line_hash))
-        .alias("_lines")).where(F.col("_lines").isNotNull())
+    distinct = pages.select(_site_key(site), F.xxhash64(text).alias("_page"),
+                            F.array_distinct(_line_hashes(text)).alias("_lines")).where(F.col("_lines").isNotNull())
     # One row for each page and line, and one with no line for the page itself.
     counted = distinct.select("_site", "_page", F.explode(F.concat("_lines", F.array(F.lit(None).cast("long")))).alias("_line"))
     pages_of = written(counted.distinct().groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_n"))
                        .where((F.col("_n") >= least_pages) | F.col("_line").isNull()), "line-pages")
     totals = pages_of.where(F.col("_line").isNull()).select("_site", F.col("_n").alias("_total"))
     return (pages_of.where(F.col("_line").isNotNull()).join(totals, "_site")
-            .where(F.col("_n") > F.col("_total") * ratio)
-            .groupBy("_site").agg(F.collect_list("_line").alias("_lines")))
+            .where(F.col("_n") > F.col("_total") * ratio).drop("_total"))
+
+
+def _lists(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("_site").agg(F.collect_list("_line").alias("_lines"))
+
+
+def site_boilerplate(pages: DataFrame, site: str, text: str, ratio: float, least_pages: int) -> DataFrame:
+    """The boilerplate lines of each site: ``_site`` and ``_lines``, hashes of
+    its frequent lines that stand among different lines.
+
+    At one of ``DISTANCES``, the lines before and after it must differ on at
+    least half of its pages. Headers and footers of several lines reach the
+    page's own text that way; a line of an article that was copied with small
+    changes has the same lines around it nearly everywhere, and stays.
+    """
+    frequent = written(frequent_lines(pages, site, text, ratio, least_pages), "frequent-lines")
+    rows = pages.select(_site_key(site), _line_hashes(text).alias("_all")).join(_lists(frequent), "_site")
+    at = F.filter(F.sequence(F.lit(0), F.size("_all") - 1), lambda i: F.array_contains("_lines", F.get("_all", i)))
+    around = F.transform(at, lambda i: F.struct(F.get("_all", i).alias("line"), F.array(
+        *[F.xxhash64(F.get("_all", i - d), F.lit(d), F.get("_all", i + d)) for d in DISTANCES]).alias("around")))
+    found = rows.select("_site", F.explode(around).alias("_at")).select(
+        "_site", F.col("_at.line").alias("_line"), F.posexplode("_at.around").alias("_distance", "_around"))
+    differing = (found.distinct().groupBy("_site", "_line", "_distance").agg(F.count(F.lit(1)).alias("_differing"))
+                 .groupBy("_site", "_line").agg(F.max("_differing").alias("_differing")))
+    return _lists(frequent.join(differing, ["_site", "_line"]).where(F.col("_differing") * 2 >= F.col("_n")))
 
 
-def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05,
-                     least_pages: int = 5, least_left: float = 0.5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.01,
+                     least_pages: int = 5) -> DataFrame:
     """``pages`` without the lines that their site repeats.
 
-    A line goes if it stands on more than ``ratio`` of the site's distinct
-    pages and on at least ``least_pages`` of them; lines are compared without
-    the spaces around them. A page of which less than ``least_left`` of the
-    characters would remain is left as it is: it is a copy of other pages, not
-    a page with furniture. Null sites form one site; null texts stay null, and
-    blank lines stay. Adds ``lines_dropped`` (replacing a column of that name).
+    A line goes from every page if it stands on more than ``ratio`` of the
+    site's distinct pages and on at least ``least_pages`` of them, among
+    different lines; lines are compared without the spaces around them. Null
+    sites form one site; null texts stay null, and blank lines stay. Adds
+    ``lines_dropped`` (replacing a column of that name).
     """
     names = [c for c in pages.columns if c != "lines_dropped"]
     found = written(site_boilerplate(pages, site, text, ratio, least_pages), "boilerplate")
     lines = F.split(text, "\n")
-    joined = (pages.select(*[F.col(f"`{c}`") for c in names],
-                           F.coalesce(F.concat(F.lit("="), F.col(site)), F.lit("")).alias("_site"))
-              .join(found, "_site", "left"))
+    joined = pages.select(*[F.col(f"`{c}`") for c in names], _site_key(site)).join(found, "_site", "left")
     left = F.filter(lines, lambda x: ~F.array_contains("_lines", _line_hash(x)))
     cut = joined.withColumn("_left", F.when(F.col("_lines").isNotNull(), left))
-    whole = F.col("_left").isNull() | (F.length(F.array_join("_left", "\n")) < F.length(text) * least_left)
+    whole = F.col("_left").isNull()
     return cut.select(
         *[F.when(whole, F.col(text)).otherwise(F.array_join("_left", "\n")).alias(c) if c == text else F.col(f"`{c}`")
           for c in names],

@@ -107,11 +107,21 @@ def test_lines_of_many_pages_go(spark):
     docs = _docs(spark, texts, source=["s"] * len(texts), _site=["x"] * len(texts))
     rows = line_dedup.drop_boilerplate(docs.drop("_site"), ratio=0.3).orderBy("doc_id").collect()
     assert [r.text for r in rows[:20]] == [t.split("\n", 1)[1] for t in texts[:20]]
-    # A page of nothing else stays, and copies of a page make no boilerplate.
-    assert [r.text for r in rows[20:]] == texts[20:] and {r.lines_dropped for r in rows[:20]} == {1}
+    # A page of nothing else loses its line too, and copies of a page make no boilerplate.
+    assert [r.text for r in rows[20:]] == ["", *texts[21:]] and {r.lines_dropped for r in rows[:21]} == {1}
     assert line_dedup.drop_boilerplate(docs.drop("_site").limit(0)).count() == 0
 
 
+def test_menus_go_and_copied_articles_stay(spark):
+    menu, article = ["home", "news", "about"], [f"sentence {i}" for i in range(12)]
+    plain = [f"own {i}\ntext {i}" for i in range(300)]
+    with_menu = ["\n".join([*menu, f"page {i}"]) for i in range(8)]
+    copies = ["\n".join([*article[:i], f"changed {i}", *article[i + 1:]]) for i in range(12)]
+    texts = plain + with_menu + copies
+    rows = line_dedup.drop_boilerplate(_docs(spark, texts, source=["s"] * len(texts))).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == plain + [f"page {i}" for i in range(8)] + copies
+
+
 def test_shards_fit_and_hold_everything(spark):
     texts = ["x" * (i % 50) for i in range(600)] + [None, "y" * 5000]
     docs = _docs(spark, texts).union(spark.createDataFrame([(7000, "copy")] * 900, "doc_id long, text string"))
