@@ -9,6 +9,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.llm.columns import kept_names, numbered, restored
+from tallyloom.session import written
+
 #: Documents of a language that its dictionary is made of, and its bytes, at most.
 SAMPLE = 200
 DICTIONARY = 1 << 16
@@ -18,12 +21,17 @@ PIECE = 2000
 
 def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """Raw-content dictionaries by language, from rows whose ``lang`` and
-    ``text`` are not null: the texts of at most ``SAMPLE`` documents each."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    ``text`` are not null: at most ``SAMPLE`` different texts each. No text
+    gives more than a dictionary holds, so none comes to the driver longer."""
     rows = (labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-            .withColumn("at", F.row_number().over(order)).where(F.col("at") <= SAMPLE).drop("at"))
+            .withColumn("digest", F.xxhash64("text")))
+    at = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
+    marked = written(rows.select("lang", "digest").distinct().withColumn("at", at).where(F.col("at") <= SAMPLE)
+                     .select("lang", "digest"), "language-sample")
+    chosen = (rows.join(marked, ["lang", "digest"]).groupBy("lang", "digest")
+              .agg(F.min(F.substring("text", 1, DICTIONARY)).alias("text")))
     found: dict[str, list[bytes]] = {}
-    for row in rows.orderBy("lang", F.xxhash64("text"), "text").toLocalIterator():
+    for row in chosen.orderBy("lang", "digest").toLocalIterator():
         found.setdefault(row["lang"], []).append(row["text"].lower().encode())
     out = {}
     for name, texts in found.items():
@@ -50,7 +58,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], margin: f
     says whether it reaches ``margin``. A text that is null or has no letter is
     ``und``, with score 0; so is every text if there are no dictionaries.
     """
-    names = [c for c in docs.columns if c not in ("lang_pred", "score", "confident")]
+    names = kept_names(docs, "lang_pred", "score", "confident")
     langs = sorted(dictionaries)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -77,6 +85,6 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], margin: f
                 out.append((langs[order[0]], 1 - sizes[order[0]] / second))
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    found = docs.select(*[F.col(f"`{c}`") for c in names], best(F.col(text)).alias("_found"))
-    return found.select(*[F.col(f"`{c}`") for c in names], "_found.lang_pred", "_found.score",
+    found = docs.select(*numbered(names), best(F.col(text)).alias("_found"))
+    return found.select(*restored(names), "_found.lang_pred", "_found.score",
                         (F.col("_found.score") >= margin).alias("confident"))

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.columns import kept_names, numbered, restored
 from tallyloom.session import written
 
-#: How many lines away from a line its surroundings are compared.
-DISTANCES = (1, 2, 3, 4, 5, 6, 7, 8, 12, 16, 32, 64)
-
 
 def _line_hash(line) -> Column:
     return F.xxhash64(F.trim(line))
@@ -43,28 +41,38 @@ def frequent_lines(pages: DataFrame, site: str, text: str, ratio: float, least_p
 
 
 def _lists(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("_site").agg(F.collect_list("_line").alias("_lines"))
+    """The lines of each site in one row, written so that its size is known."""
+    return written(lines.groupBy("_site").agg(F.collect_list("_line").alias("_lines")), "site-lines")
 
 
 def site_boilerplate(pages: DataFrame, site: str, text: str, ratio: float, least_pages: int) -> DataFrame:
     """The boilerplate lines of each site: ``_site`` and ``_lines``, hashes of
-    its frequent lines that stand among different lines.
+    its frequent lines without those of articles copied with small changes.
 
-    At one of ``DISTANCES``, the lines before and after it must differ on at
-    least half of its pages. Headers and footers of several lines reach the
-    page's own text that way; a line of an article that was copied with small
-    changes has the same lines around it nearly everywhere, and stays.
+    Frequent lines that follow one another are a block. A line of such an
+    article has the same lines next to it on most of its pages, but every
+    change cuts the article into other blocks. Only lines like that stay: a
+    header or footer is the same block on page after page, however long it is,
+    and a line that pages repeat by itself stands among different ones.
     """
     frequent = written(frequent_lines(pages, site, text, ratio, least_pages), "frequent-lines")
-    rows = pages.select(_site_key(site), _line_hashes(text).alias("_all")).join(_lists(frequent), "_site")
+    rows = pages.select(_site_key(site), F.xxhash64(text).alias("_page"), _line_hashes(text).alias("_all")).join(
+        _lists(frequent), "_site")
+    marked = F.transform("_all", lambda x: F.when(F.array_contains("_lines", x), x.cast("string")).otherwise("|"))
+    blocks = F.filter(F.split(F.array_join(marked, " "), r" ?\| ?"), lambda x: x != "")
+    hashed = F.transform(blocks, lambda x: F.struct(F.split(x, " ").alias("lines"), F.xxhash64(x).alias("key")))
+    in_blocks = F.flatten(F.transform(hashed, lambda x: F.transform(x["lines"], lambda line: F.struct(
+        line.cast("long").alias("_line"), F.lit(True).alias("_block"), x["key"].alias("_key")))))
     at = F.filter(F.sequence(F.lit(0), F.size("_all") - 1), lambda i: F.array_contains("_lines", F.get("_all", i)))
-    around = F.transform(at, lambda i: F.struct(F.get("_all", i).alias("line"), F.array(
-        *[F.xxhash64(F.get("_all", i - d), F.lit(d), F.get("_all", i + d)) for d in DISTANCES]).alias("around")))
-    found = rows.select("_site", F.explode(around).alias("_at")).select(
-        "_site", F.col("_at.line").alias("_line"), F.posexplode("_at.around").alias("_distance", "_around"))
-    differing = (found.distinct().groupBy("_site", "_line", "_distance").agg(F.count(F.lit(1)).alias("_differing"))
-                 .groupBy("_site", "_line").agg(F.max("_differing").alias("_differing")))
-    return _lists(frequent.join(differing, ["_site", "_line"]).where(F.col("_differing") * 2 >= F.col("_n")))
+    in_between = F.transform(at, lambda i: F.struct(
+        F.get("_all", i).alias("_line"), F.lit(False).alias("_block"),
+        F.xxhash64(F.get("_all", i - 1), F.lit(0), F.get("_all", i + 1)).alias("_key")))
+    found = rows.select("_site", "_page", F.explode(F.concat(in_blocks, in_between)).alias("_at")).select("_site", "_page", "_at.*")
+    same = (found.distinct().groupBy("_site", "_line", "_block", "_key").agg(F.count(F.lit(1)).alias("_same"))
+            .groupBy("_site", "_line").agg(F.max(F.when(F.col("_block"), F.col("_same"))).alias("_blocks"),
+                                           F.max(F.when(~F.col("_block"), F.col("_same"))).alias("_places")))
+    copied = (F.col("_places") * 2 > F.col("_n")) & (F.col("_blocks") * 2 < F.col("_n"))
+    return _lists(frequent.join(same, ["_site", "_line"]).where(~copied))
 
 
 def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.01,
@@ -72,19 +80,20 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
     """``pages`` without the lines that their site repeats.
 
     A line goes from every page if it stands on more than ``ratio`` of the
-    site's distinct pages and on at least ``least_pages`` of them, among
-    different lines; lines are compared without the spaces around them. Null
-    sites form one site; null texts stay null, and blank lines stay. Adds
-    ``lines_dropped`` (replacing a column of that name).
+    site's distinct pages and on at least ``least_pages`` of them. Copies of a
+    page count as one, and an article that was copied with small changes keeps
+    its lines (see :func:`site_boilerplate`).
+    Lines are compared without the spaces around them. Null sites form one
+    site; null texts stay null, and blank lines stay. Adds ``lines_dropped``
+    (replacing a column of that name); repeated rows and all other columns stay.
     """
-    names = [c for c in pages.columns if c != "lines_dropped"]
-    found = written(site_boilerplate(pages, site, text, ratio, least_pages), "boilerplate")
-    lines = F.split(text, "\n")
-    joined = pages.select(*[F.col(f"`{c}`") for c in names], _site_key(site)).join(found, "_site", "left")
+    names = kept_names(pages, "lines_dropped")
+    found = site_boilerplate(pages, site, text, ratio, least_pages)
+    lines = F.split("_text", "\n")
+    joined = pages.select(*numbered(names), _site_key(site), F.col(text).alias("_text")).join(found, "_site", "left")
     left = F.filter(lines, lambda x: ~F.array_contains("_lines", _line_hash(x)))
     cut = joined.withColumn("_left", F.when(F.col("_lines").isNotNull(), left))
     whole = F.col("_left").isNull()
-    return cut.select(
-        *[F.when(whole, F.col(text)).otherwise(F.array_join("_left", "\n")).alias(c) if c == text else F.col(f"`{c}`")
-          for c in names],
-        F.when(whole, 0).otherwise(F.size(lines) - F.size("_left")).alias("lines_dropped"))
+    result = [F.when(whole, F.col("_text")).otherwise(F.array_join("_left", "\n")).alias(name)
+              if name == text else column for name, column in zip(names, restored(names))]
+    return cut.select(*result, F.when(whole, 0).otherwise(F.size(lines) - F.size("_left")).alias("lines_dropped"))

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.llm.columns import kept_names, named, numbered, restored
 from tallyloom.operators.ranking import global_ordinal
 from tallyloom.session import written
 
@@ -65,15 +66,19 @@ def mix_sources(docs: DataFrame, size: Column, weights=(1, 2, 3), most: int = 3,
     source: counts of small groups first, then places within a group. The
     number of groups grows with the square root of the number of documents.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    names = kept_names(docs, "size", "source_size", "target", "copies")
     groups = max(1, math.isqrt(docs.count()) // 4)
     placed = docs.select(
-        *kept, size.alias("size"),
+        *numbered(names), size.alias("size"), "source", "doc_id",
+        # Rows of one id and size keep their order from run to run.
+        F.xxhash64(*[named(c) for c in names]).alias("_tie"),
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("_source"),
         F.floor(4 * F.log2(size + 1)).cast("int").alias("_class"),
         F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("_group"))
     keys = ["_source", "_class", "_group"]
-    tally = written(placed.groupBy("source", *keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("size").alias("_size")),
+    # The texts are read here and for the result, and nowhere else.
+    small = written(placed.select("source", "doc_id", "size", "_tie", *keys), "mix-sizes")
+    tally = written(small.groupBy("source", *keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("size").alias("_size")),
                     "mix-groups")
     targets = source_targets(tally.groupBy("source").agg(F.sum("_size").alias("source_size")), weights, most)
     before = (Window.partitionBy("_source").orderBy("_class", "_group")
@@ -82,7 +87,7 @@ def mix_sources(docs: DataFrame, size: Column, weights=(1, 2, 3), most: int = 3,
         tally.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
         .select(*keys, "_start", "source_size", "target"), "mix-starts")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("size", "doc_id"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("size", "doc_id", "_tie"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
 
     def copies(offset: Column) -> Column:
@@ -91,17 +96,18 @@ def mix_sources(docs: DataFrame, size: Column, weights=(1, 2, 3), most: int = 3,
 
     # Short binary fractions, so that whole rates stay exact.
     offsets = [F.lit(x / 1024) for x in random.Random(seed).sample(range(1024), OFFSETS)]
-    sized = placed.select("size", "doc_id", *keys).withColumn("_place", place).join(starts, keys)
+    sized = small.withColumn("_place", place).join(starts, keys)
     taken = sized.groupBy("_source").agg(
         F.first("target").alias("_aim"), *[F.sum(F.col("size") * copies(x)).alias(f"_{i}") for i, x in enumerate(offsets)])
     best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"_{i}") - F.col("_aim")), x.alias("_offset"))
                                  for i, x in enumerate(offsets)]))
     chosen = written(starts.join(taken.select("_source", best["_offset"].alias("_offset")), "_source"), "mix-offsets")
     return (placed.withColumn("_place", place).join(chosen, keys)
-            .withColumn("copies", copies(F.col("_offset"))).drop(*keys, "_start", "_place", "_offset"))
+            .select(*restored(names), "size", "source_size", "target", copies(F.col("_offset")).alias("copies")))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken."""
-    return (mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-            .drop("_copy", "copies", "size", "source_size", "target"))
+    names = kept_names(mixed, "copies", "size", "source_size", "target")
+    copies = mixed.select(*numbered(names), F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return copies.select(*restored(names))

@@ -60,6 +60,22 @@ def windows_of(sizes: np.ndarray, capacity: int) -> list[list[int]]:
         count += max(1, over * count // (2 * capacity))
 
 
+def bundles(sizes: np.ndarray, least: int) -> list[list[int]]:
+    """Positions in ``sizes``, those of small sizes together so that all bundles
+    but the last hold ``least`` or more, and less than ``2 * least`` if several."""
+    out, small, held = [], [], 0
+    for i, size in enumerate(sizes.tolist()):
+        if size >= least:
+            out.append([i])
+            continue
+        small.append(i)
+        held += size
+        if held >= least:
+            out.append(small)
+            small, held = [], 0
+    return out + [small] if small else out
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096,
                    together: int = 1 << 19) -> DataFrame:
     """Pack the whole ``text`` of every row of ``docs``, encoded and followed by
@@ -87,9 +103,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         def packed() -> list:
             nonlocal sequence
             out = []
-            for window in windows_of(np.array([len(x[3]) // 4 for x in waiting]), capacity):
+            sizes = np.array([len(x[3]) // 4 for x in waiting])
+            # Tiny documents go together, as each one that is dealt takes room for all windows.
+            groups = bundles(sizes, max(1, capacity // 64))
+            for window in windows_of(np.array([sizes[g].sum() for g in groups]), capacity):
                 offset = 0
-                for doc_id, start, total, ids in (waiting[i] for i in window):
+                for doc_id, start, total, ids in (waiting[i] for g in window for i in groups[g]):
                     out.append((doc_id, start, len(ids) // 4, total, sequence, offset, ids))
                     offset += len(ids) // 4
                 sequence += 1

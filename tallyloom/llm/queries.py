@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import (language, line_dedup, mixing, neighbours, packing, sharding, simhash, token_files, topk,
                            toxicity)
-from tallyloom.session import scratch_folder
+from tallyloom.session import scratch_folder, written
 from tallyloom.sources.tables import load_table
 
-#: Share of a document's chance to be toxic from which it counts as toxic.
-TOXIC = 0.5
+#: Chance to be toxic from which a document counts as toxic: to keep a toxic
+#: document is held to be twice as bad as to lose a clean one.
+TOXIC = 1 / 3
 SHARD_BYTES = 16 << 20
 
 
@@ -30,7 +31,8 @@ def _every_hundredth() -> Column:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with source weights 1, 2, 3 takes of each document."""
     docs = load_table(spark, folder, "documents")
-    mixed = mixing.mix_sources(docs.select("doc_id", "source", "text"), mixing.word_count("text"))
+    sizes = written(docs.select("doc_id", "source", mixing.word_count("text").alias("words")), "document-sizes")
+    mixed = mixing.mix_sources(sizes, F.col("words"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                         "copies")
 

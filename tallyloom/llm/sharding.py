@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.llm.columns import kept_names, numbered, restored
 from tallyloom.session import written
 
 
@@ -41,13 +42,14 @@ def assign_shards(docs: DataFrame, limit: int, text: str = "text") -> DataFrame:
     too large, they are dealt to numbered pages ('<bits>+<page>') that fit. A
     single text over the limit has a shard for itself. Null texts take 0 bytes.
     """
-    names = [c for c in docs.columns if c not in ("bytes", "shard", "shard_bytes")]
-    rows = docs.select(*[F.col(f"`{c}`") for c in names],
+    names = kept_names(docs, "bytes", "shard", "shard_bytes")
+    own = [f"c{i}" for i in range(len(names))]
+    rows = docs.select(*numbered(names),
                        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
                        F.xxhash64("doc_id", text).alias("_hash"))
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     above, bits = 0, max(0, math.ceil(math.log2(max(1, total / limit)))) + 4
-    done, columns = None, [*names, "bytes", "_hash"]
+    done, columns = None, [*own, "bytes", "_hash"]
     while True:
         deep = min(64, above + bits)
         found = _directory(rows, above, deep - above, limit)
@@ -55,18 +57,19 @@ def assign_shards(docs: DataFrame, limit: int, text: str = "text") -> DataFrame:
                   .join(found, "_cell"))
         bits_text = F.expr("right(lpad(bin(_found._prefix), 64, '0'), _found._depth)")
         fits = joined.where(F.col("_found").isNotNull()).select(
-            *[F.col(f"`{c}`") for c in names], "bytes", bits_text.alias("shard"),
+            *own, "bytes", bits_text.alias("shard"),
             F.col("_found.shard_bytes").alias("shard_bytes"))
         done = fits if done is None else done.unionByName(fits)
         if not found.where(F.col("_found").isNull()).head(1):
-            return done
+            return done.select(*restored(names), "bytes", "shard", "shard_bytes")
         rows = written(joined.where(F.col("_found").isNull()).select(*columns), "shard-oversized")
         above, bits = deep, 12
         if deep == 64:
-            return done.unionByName(_pages(rows, names, limit))
+            paged = done.unionByName(_pages(rows, own, limit))
+            return paged.select(*restored(names), "bytes", "shard", "shard_bytes")
 
 
-def _pages(rows: DataFrame, names: list, limit: int) -> DataFrame:
+def _pages(rows: DataFrame, own: list, limit: int) -> DataFrame:
     """Copies of the same row, dealt to pages of at most ``limit`` bytes. They
     are first spread over 64 lanes, so that no task holds them all."""
     lane = F.pmod(F.monotonically_increasing_id(), F.lit(64))
@@ -76,7 +79,7 @@ def _pages(rows: DataFrame, names: list, limit: int) -> DataFrame:
              .withColumn("shard", F.concat(F.expr("lpad(bin(_hash), 64, '0')"), F.lit("+"),
                                            (F.col("_page") * 64 + F.col("_lane")).cast("string"))))
     sizes = paged.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"))
-    return paged.join(sizes, "shard").select(*[F.col(f"`{c}`") for c in names], "bytes", "shard", "shard_bytes")
+    return paged.join(sizes, "shard").select(*own, "bytes", "shard", "shard_bytes")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.columns import numbered, restored
 from tallyloom.llm.components import connected_components
 from tallyloom.session import written
 
@@ -43,13 +44,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp`` of every row of ``docs``, from its whole text."""
+    """``doc_id``, ``digest`` (a hash of the text) and ``fp`` of every row of
+    ``docs``, from its whole text."""
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"],
                                 "fp": [fingerprint(t, shingle) for t in batch["text"]]})
 
-    return docs.select("doc_id", "text").mapInPandas(of, "doc_id long, fp long")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+            .mapInPandas(of, "doc_id long, digest long, fp long"))
 
 
 def _long(mask: int) -> Column:
@@ -151,6 +154,18 @@ def _then_none(batches: Iterator) -> Iterator:
     yield None
 
 
+def _grouped(docs: DataFrame, shingle: int, most: int) -> DataFrame:
+    """``doc_id``, ``digest`` (a hash of the text), ``fp`` and the group of every
+    row of ``docs``: ``root`` and its smallest ``doc_id``, ``component_id``."""
+    each = written(fingerprints(docs, shingle), "fingerprints")
+    distinct = written(each.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    roots = connected_components(fingerprint_links(distinct.select("fp"), most)).withColumnRenamed("node", "fp")
+    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    classes = written(rooted.join(least, "root").select("fp", "root", "component_id"), "fingerprint-classes")
+    return each.join(classes, "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id`` of every row of ``docs``.
 
@@ -159,19 +174,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3) -> DataFra
     included. A null text counts as an empty one, and empty texts are linked
     like any other. Other columns of ``docs`` are not used.
     """
-    each = written(fingerprints(docs, shingle), "fingerprints")
-    distinct = written(each.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(distinct.select("fp"), most)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = written(rooted.join(least, "root").select("fp", "component_id"), "fingerprint-classes")
-    return each.join(classes, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, shingle, most).select("doc_id", "fp", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, most: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of every group only the
-    document with the smallest ``doc_id`` stays, once."""
-    found = near_duplicates(docs, shingle, most)
-    kept = written(found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "kept")
-    one = docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return one.dropDuplicates(["doc_id"])
+    """The rows of ``docs`` without near-duplicates: of every group one row
+    stays, that with the smallest ``doc_id``.
+
+    Rows are told apart by id and text. So texts that differ widely both stay,
+    also if their ids are null or equal, and a row that is repeated stays once.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest")).alias("first")
+    kept = written(_grouped(docs, shingle, most).groupBy("root").agg(first)
+                   .select(F.col("first.doc_id").alias("_id"), F.col("first.digest").alias("_digest")), "kept")
+    names = docs.columns
+    rows = docs.select(*numbered(names), "doc_id", F.xxhash64("text").alias("_text"))
+    chosen = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_digest")), "left_semi")
+    return chosen.dropDuplicates(["doc_id", "_text"]).select(*restored(names))

@@ -45,15 +45,17 @@ class WordEncoder(dict):
     def __init__(self, path: str, spaces: bool):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.spaces = spaces
+        #: Marks such as <|endoftext|>, which are single ids wherever they stand.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         # A mark after a letter and a line end before a word are encoded apart
         # from them, so that one entry serves a word wherever it stands.
-        if word[-1:] in _MARKS and word[-2:-1].isalpha():
+        # (İ becomes i and a combining dot in lower case, which is no letter.)
+        if word[-1:] in _MARKS and word[-2:-1].lower()[-1:].isalpha():
             return self[word[:-1]] + self[word[-1]]
         if self.spaces and word[:1] == "\n" and word[1:2].isalpha():
             return self["\n"] + self[word[1:]]
@@ -77,7 +79,9 @@ class WordEncoder(dict):
 
     def _marked(self, text: str) -> str | None:
         """``text`` with NUL where one word ends and the next begins; None if
-        it has white space or a NUL that needs a closer look."""
+        it has white space, a NUL or a special mark that needs a closer look."""
+        if any(map(text.__contains__, self.special)):
+            return None
         if not self.spaces:
             return None if "\0" in text else text.replace("\n", "\0").replace(" ", "\0")
         if any(run in text for run in _RUNS) or not text.replace("\n", "").isprintable():
@@ -85,7 +89,9 @@ class WordEncoder(dict):
         return text.replace(" ", "\0 ").replace("\n", "\0\n")
 
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text, word by word."""
+        """The ids of a whole text, word by word unless it holds a special mark."""
+        if any(map(text.__contains__, self.special)):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         words = _BEFORE_SPACE.split(text) if self.spaces else text.replace("\n", " ").split(" ")
         return b"".join(map(self.__getitem__, words))
 

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyloom.llm import (components, language, line_dedup, mixing, neighbours, packing, sharding, simhash,
                            token_files, tokens, topk, toxicity)
@@ -234,3 +235,65 @@ def test_toxic_words_are_learned_whatever_their_ending(spark):
 def test_checksums_are_of_little_endian_ids(spark):
     ids = np.array([1, 2, 70000], "<u4").tobytes()
     assert spark.range(1).select(F.crc32(F.lit(bytearray(ids)))).first()[0] == zlib.crc32(ids)
+
+
+def test_long_footers_go_completely(spark):
+    footer = "\n".join(f"footer {i}" for i in range(300))
+    texts = [f"page {i}\n{footer}" for i in range(50)] + [f"other {i}" for i in range(50)]
+    rows = line_dedup.drop_boilerplate(_docs(spark, texts, source=["s"] * 100)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [t.split("\n")[0] for t in texts]
+
+
+def test_dropped_lines_equal_a_plain_count(spark):
+    pick = random.Random(8)
+    lines = [f"line {i}" for i in range(40)]
+    texts = ["\n".join([f"own {i}", *pick.sample(lines[:1 + i % 40], min(1 + i % 40, 2)), f"end {i}"]) for i in range(200)]
+    sites = [pick.choice(["a", "b", None]) for _ in texts]
+    pages, total = Counter(), Counter(sites)
+    for text, site in zip(texts, sites):
+        pages.update((site, line) for line in set(text.split("\n")))
+    want = ["\n".join(x for x in text.split("\n") if pages[site, x] < 5 or pages[site, x] <= 0.1 * total[site])
+            for text, site in zip(texts, sites)]
+    rows = line_dedup.drop_boilerplate(_docs(spark, texts, source=sites), ratio=0.1).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == want and want != texts
+
+
+# Texts made up to be hard to cut into words: special marks, letters that grow in lower case, random characters.
+HARD = ["a<|endoftext|>b", "<|startoftext|> x", "İ, İ. İİ! x", "ẞ? ŉ, ǰ."] + [
+    "".join(random.Random(i).choice(["a", "B", " ", "\n", ",", ".", "'", "s", "1", "é", "é", "İ", "ß", "中", "‍", "😀", "ﬁ", "Å"])
+            for _ in range(60)) for i in range(300)]
+
+
+@pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_ids_are_the_tokenizers_own(name, spaces):
+    path = os.path.join(TOKENIZERS, name)
+    plain, encoder = Tokenizer.from_file(path), tokens.WordEncoder(path, spaces)
+    for text, ids in zip(HARD, encoder.encode_all(HARD), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_tiny_documents_are_dealt_in_bundles():
+    sizes = np.array([1] * 1000 + [500, 3, 64])
+    groups = packing.bundles(sizes, 64)
+    assert sorted(i for g in groups for i in g) == list(range(1003)) and len(groups) < 20
+    assert all(sizes[g].sum() >= 64 for g in groups[:-1]) and packing.bundles(sizes[:0], 64) == []
+
+
+def test_columns_of_any_name_come_through(spark):
+    clashing = ["_site", "_lines", "_source", "_class", "_start", "_hash", "_found", "_n", "_text", "c0", "a.b"]
+    docs = _docs(spark, ["x y", None, "x y"], source=["s", None, "s"])
+    for name in clashing:
+        docs = docs.withColumn(name, F.lit(name))
+    for result in (line_dedup.drop_boilerplate(docs), mixing.mix_sources(docs, mixing.word_count("text")),
+                   mixing.repeated(mixing.mix_sources(docs, F.lit(1))), sharding.assign_shards(docs, 2),
+                   language.identify_language(docs, {}), simhash.keep_one(docs)):
+        rows = result.collect()
+        assert rows and all(r[name] == name for r in rows for name in clashing)
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(50)) for c in "abcde"]
+    ids = [None, None, 7, 7, 8]
+    docs = spark.createDataFrame([*zip(ids, texts), (8, texts[4]), (None, texts[0])], "doc_id long, text string")
+    kept = simhash.keep_one(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in zip(ids, texts))
