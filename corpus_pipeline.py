@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame, which is
 written before the next stage reads it. All but the last return the columns of
-``documents``.
+``documents``. In every stage a null text counts as an empty one, repeated rows
+and rows without an id are documents of their own unless the stage says
+otherwise, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; of equal rows one stays."""
     return simhash.keep_one(docs)
 
 
