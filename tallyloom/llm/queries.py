@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import (language, line_dedup, mixing, neighbours, packing, sharding, simhash, token_files, topk,
-                           toxicity)
+from tallyloom.llm import (language, line_dedup, mixing, negatives, neighbours, packing, phrases, sharding, simhash,
+                           token_files, topk, toxicity, url_rules)
 from tallyloom.session import scratch_folder, written
 from tallyloom.sources.tables import load_table
 
@@ -17,6 +17,9 @@ from tallyloom.sources.tables import load_table
 #: document is held to be twice as bad as to lose a clean one.
 TOXIC = 1 / 3
 SHARD_BYTES = 16 << 20
+#: Which pages may be used, by host and the beginning of the path.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+             ("com/fr/", "allow"), ("com/de/", "block")]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -107,3 +110,22 @@ def pieces(docs: DataFrame) -> DataFrame:
 def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 other vectors with the highest inner product for every hundredth vector."""
     return topk.top_k_inner_product(load_table(spark, folder, "embeddings"), _every_hundredth())
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(load_table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of each page is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge_urls(load_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for the positives of every fiftieth vector, where every
+    seventh has the label after its own."""
+    rows = load_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 50 == 0)
