@@ -18,10 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words remembered at a time, at most; they take less than 300 MB.
-REMEMBERED = 1_200_000
+#: Words remembered at a time, at most; they take less than 150 MB.
+REMEMBERED = 600_000
 #: Characters of the texts that are cut into words at a time, about.
-TOGETHER = 8_000_000
+TOGETHER = 4_000_000
 
 _MARKS = frozenset(",.;:!?|")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
