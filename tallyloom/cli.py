@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tallyloom.plans import feed_queries as fq
+from tallyloom.plans import history_queries as hq
 from tallyloom.plans import kmeans_queries as kq
 from tallyloom.plans import matrix_queries as mq
 from tallyloom.plans import report_queries as rq
@@ -42,6 +43,9 @@ JOBS = {
     "word-weights": (sq.run_tf_idf_index_job, ["input", "output"], {}),
     "next-words": (sq.run_next_word_frequency_job, ["input", "output"], {}),
     "search": (sq.run_ranked_search_job, ["input", "output", "queries"], {"k": 10}),
+    "phrase-search": (sq.run_phrase_search_job, ["input", "output", "phrases"], {}),
+    "views-as-of": (hq.run_video_views_as_of_job, ["input", "output", "cutoffs"], {}),
+    "delivery-diff": (hq.run_delivery_diff_job, ["old", "new", "output"], {}),
     "matrix-sum": (mq.run_matrix_sum_job, ["input", "output"], {}),
     "matrix-add": (mq.run_matrix_add_job, ["a", "b", "output"], {}),
     "matrix-multiply": (mq.run_matrix_multiply_job, ["input", "output"], {}),
@@ -57,7 +61,7 @@ def parser() -> argparse.ArgumentParser:
         summary = " ".join((fn.__doc__ or "").strip().split("\n\n")[0].split())
         s = sub.add_parser(name, help=summary.replace("``", ""))
         for arg in positional:
-            s.add_argument(arg, type=int if arg == "k" else str, nargs="+" if arg == "queries" else None)
+            s.add_argument(arg, type=int if arg == "k" else str, nargs="+" if arg in ("queries", "phrases", "cutoffs") else None)
         for opt, default in options.items():
             s.add_argument(f"--{opt.replace('_', '-')}", type=int, default=default)
         if name == "inverted-index":

@@ -1,6 +1,6 @@
 """Two-dimensional k-means as Spark jobs.
 
-Each round is one pass over the (persisted) points: every point is assigned
+Each round is one pass over the points: every point is assigned
 to its nearest centre by a column expression, and per-cluster sums and counts
 are aggregated partially in each task and merged in the shuffle. Only k
 summary rows per round reach the driver; the centres go back into the next
@@ -16,10 +16,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import written
+
 Centres = dict  # cluster id -> (x, y)
 
 
@@ -96,18 +97,17 @@ def run_round(points: DataFrame, centres: Centres) -> Round:
 
 
 def prepare_points(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
-    """The usable points, projected and persisted for repeated rounds.
+    """The usable points, projected and written for repeated rounds.
 
     Every round scans these points, so they are spread over at least the
     default parallelism first (a single large input split would otherwise
-    make every round a single task). The cache is an optimisation only:
-    lost blocks are recomputed from the short scan-and-filter lineage.
+    make every round a single task).
     """
     pts = usable_points(points, x, y).select(F.col(x).alias("x"), F.col(y).alias("y"))
     parallelism = pts.sparkSession.sparkContext.defaultParallelism
     if pts.rdd.getNumPartitions() < parallelism:
         pts = pts.repartition(parallelism)
-    return pts.persist(StorageLevel.MEMORY_AND_DISK)
+    return written(pts, "points")
 
 
 def lloyd(points: DataFrame, centres: Centres, rounds: int, on_round=None) -> list:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.session import written
+
 
 def _asc(c) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
@@ -34,12 +35,10 @@ def global_ordinal(df: DataFrame, order: list, name: str = "ordinal") -> DataFra
     index within its partition.
     """
     order = [_asc(c) for c in order]
-    # Persisted so the counts and the numbering read the same sorted rows;
-    # a recomputed block is identical because the range sort is deterministic.
-    tagged = (df.orderBy(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Written, so that the counts and the numbering read the same sorted rows.
+    tagged = written(df.orderBy(*order)
+                     .withColumn("_pid", F.spark_partition_id())
+                     .withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.select(
         "_pid",

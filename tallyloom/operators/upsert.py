@@ -1,11 +1,9 @@
-"""Merging batches into a stored table that keeps one row per key.
+"""Tables that are kept as the batches that came in, one row per key on reading.
 
-The table is a folder of immutable Parquet versions ``v=<n>``; each merge
-reads the newest version, combines it with the incoming rows by a winner
-rule, and writes the next version. A version is written by one Spark job and
-is visible only once its commit completes, so a failed merge leaves the
-previous version current, and writing version n again (a replayed
-micro-batch) replaces the partial attempt.
+Every batch is a partition ``batch=<id>`` of Parquet files. Writing a batch
+again, as a replayed micro-batch does, replaces its partition, and a batch
+counts once its write has finished. Which row of a key is current is decided
+on reading, by one aggregation.
 """
 
 from __future__ import annotations
@@ -13,118 +11,49 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.operators.relational import latest_per_key
 from tallyloom.sources.sinks import matching_paths
 
 
-def finished_parts(spark: SparkSession, prefix: str) -> list:
-    """Numbers n of the folders ``<prefix>=<n>`` whose write has finished, in order."""
-    return sorted(int(re.search(r"=(\d+)/_SUCCESS$", path).group(1))
-                  for path in matching_paths(spark, f"{prefix}=*/_SUCCESS"))
+class BatchTable:
+    """A keyed table stored as batches under ``root``.
 
-
-class VersionedTable:
-    """A keyed result table stored as numbered Parquet versions under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:010d}"
-
-    def versions(self) -> list:
-        """Numbers of the versions whose write has finished, oldest first."""
-        return finished_parts(self.spark, f"{self.root}/v")
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        return vs[-1] if vs else None
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The table at ``version`` (default: newest), or None if empty."""
-        v = self.latest_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(self._path(v))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(version))
-
-
-class ChangeLog:
-    """A keyed result table kept as an append-only change log plus snapshots.
-
-    Each write adds one partition ``changes/batch=<id>`` holding only the rows
-    that batch changed, so a micro-batch costs in proportion to its changes,
-    not to the table. Writing a batch id again (a replay) replaces its
-    partition. Every ``compact_every`` batches the resolved table is written
-    as ``snapshot/v=<id>``; a read takes the newest snapshot and the changes
-    after it.
-
-    Resolution: with ``order`` None, the row from the newest batch wins per
-    key (rows carry new totals); otherwise the row greatest by ``order`` and
-    then by its remaining columns wins, whatever batch it came in.
+    With ``order`` None the row of the newest batch wins per key, as for totals
+    that each batch brings up to date. Otherwise the row greatest by ``order``
+    and then by its remaining columns wins, whatever batch it came in.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: list, order: list | None = None,
-                 compact_every: int = 20):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = list(key)
-        self.order = list(order) if order is not None else None
-        self.compact_every = compact_every
-        self.snapshots = VersionedTable(spark, f"{self.root}/snapshot")
-
-    def _resolve(self, rows: DataFrame, cols: list) -> DataFrame:
-        payload = [c for c in cols if c not in self.key]
-        if self.order is None:
-            return latest_per_key(rows, self.key, ["_batch"], keep=payload)
-        order = self.order + [c for c in payload if c not in self.order]
-        return latest_per_key(rows.drop("_batch"), self.key, order, keep=payload)
-
-    def _changes(self, after: int | None, before: int | None = None) -> DataFrame | None:
-        ids = [i for i in self.batch_ids() if (after is None or i > after) and (before is None or i <= before)]
-        if not ids:
-            return None
-        path = f"{self.root}/changes"
-        return (self.spark.read.option("basePath", path).parquet(*[f"{path}/batch={i}" for i in ids])
-                .withColumnRenamed("batch", "_batch"))
+    def __init__(self, spark: SparkSession, root: str, key: list, order: list | None = None):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.key, self.order = list(key), order and list(order)
 
-    def read(self, upto: int | None = None, snapshot_before: int | None = None) -> DataFrame | None:
-        """The resolved table (as of batch ``upto`` when given), starting from
-        the newest snapshot older than ``snapshot_before`` (default: any
-        snapshot up to ``upto``)."""
-        limit = snapshot_before if snapshot_before is not None else (None if upto is None else upto + 1)
-        snap_v = self.snapshots.latest_version(before=limit)
-        snap = self.snapshots.read(snap_v) if snap_v is not None else None
-        changes = self._changes(snap_v, upto)
-        if snap is None and changes is None:
-            return None
-        if changes is None:
-            return snap
-        cols = [c for c in changes.columns if c != "_batch"]
-        rows = changes if snap is None else snap.select(*cols).withColumn(
-            "_batch", F.lit(snap_v).cast(changes.schema["_batch"].dataType)).unionByName(changes)
-        return self._resolve(rows, cols).select(*cols)
+    def batch_ids(self) -> list[int]:
+        """Ids of the batches whose write has finished, in order."""
+        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", path).group(1))
+                      for path in matching_paths(self.spark, f"{self.root}/batch=*/_SUCCESS"))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Record batch ``batch_id``'s changed rows; compact when due."""
-        df.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
-        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-            # Resolve from older snapshots only, so a replayed batch never
-            # reads the snapshot it is about to replace.
-            self.snapshots.write(self.read(upto=batch_id, snapshot_before=batch_id), batch_id)
-
-    def batch_ids(self) -> list:
-        """Ids of the recorded batches, oldest first."""
-        return finished_parts(self.spark, f"{self.root}/changes/batch")
+        """Store ``df`` as batch ``batch_id``, in place of an earlier one."""
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
     def append(self, df: DataFrame) -> int:
-        """Record ``df`` as the next batch; returns its id."""
-        ids = self.batch_ids()
-        batch_id = ids[-1] + 1 if ids else 0
+        """Store ``df`` as the next batch; returns its id."""
+        batch_id = max(self.batch_ids(), default=-1) + 1
         self.write(df, batch_id)
         return batch_id
+
+    def rows(self) -> DataFrame | None:
+        """All rows of all batches with their ``batch``, or None without any."""
+        paths = [f"{self.root}/batch={i}" for i in self.batch_ids()]
+        return self.spark.read.option("basePath", self.root).parquet(*paths) if paths else None
+
+    def read(self) -> DataFrame | None:
+        """The current row of every key, or None without any batch."""
+        rows = self.rows()
+        if rows is None:
+            return None
+        columns = [c for c in rows.columns if c != "batch"]
+        payload = [c for c in columns if c not in self.key]
+        order = ["batch"] if self.order is None else self.order + [c for c in payload if c not in self.order]
+        return latest_per_key(rows, self.key, order, keep=payload).select(*columns)

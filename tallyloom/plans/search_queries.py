@@ -1,8 +1,10 @@
-"""Weighted word index, ranked search and next-word frequencies of text files."""
+"""Weighted word index, ranked and phrase search, and next-word frequencies of text files."""
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import WHITESPACE_TOKEN, tokens
 from tallyloom.operators.text import body_words, spread
 from tallyloom.plans.inputs import load_text_files
-from tallyloom.sources.lines import lines_of_bodies
+from tallyloom.sources.lines import lines_of_bodies, words_of_lines
 from tallyloom.sources.sinks import write_table
 from tallyloom.sources.tables import load_table
 
@@ -106,3 +108,41 @@ def run_next_word_frequency_job(spark: SparkSession, input_path: str, output_pat
     """Write the next-word frequencies of the files at ``input_path`` as
     Parquet, replacing earlier output."""
     write_table(next_words(load_text_files(spark, input_path)), output_path)
+
+
+PHRASES = ["of the", "that was the", "東京 the"]
+
+
+def phrase_search(files: DataFrame, phrases: list[str] = PHRASES) -> DataFrame:
+    """Every place where a phrase occurs word for word on a line: ``phrase_no,
+    file_name, offset`` (that of its first word in the inverted index).
+
+    Only lines that hold all words of a phrase are cut into words, and only
+    words of phrases go on. Each says where a phrase would begin if it were
+    part of it; the phrase is there if all its words agree.
+    """
+    split = [re.findall(WHITESPACE_TOKEN, phrase) for phrase in phrases]
+    if not all(split):
+        raise ValueError("a phrase has no words")
+    if not split:
+        raise ValueError("there are no phrases")
+    terms = files.sparkSession.createDataFrame(
+        [(no, len(words), at, word) for no, words in enumerate(split) for at, word in enumerate(words)],
+        "phrase_no int, size int, at int, word string")
+    lines = lines_of_bodies(files, with_offsets=True)
+    promising = [reduce(and_, [F.col("line").contains(word) for word in set(words)]) for words in split]
+    found = words_of_lines(lines.where(reduce(or_, promising))).join(F.broadcast(terms), "word")
+    begins = found.groupBy("phrase_no", "size", "file_name", "line_no", (F.col("position") - F.col("at")).alias("begin"))
+    return (begins.agg(F.count(F.lit(1)).alias("n"), F.min("offset").alias("offset")).where("n = size")
+            .select("phrase_no", "file_name", "offset"))
+
+
+def phrase_search_job(spark: SparkSession, folder: str, phrases: list[str] = PHRASES) -> DataFrame:
+    """Every place in the text files where one of the phrases occurs."""
+    return phrase_search(load_table(spark, folder, "text_files"), phrases)
+
+
+def run_phrase_search_job(spark: SparkSession, input_path: str, output_path: str, phrases: list[str]) -> None:
+    """Write every place where one of the phrases occurs in the files at
+    ``input_path`` as Parquet, replacing earlier output."""
+    write_table(phrase_search(load_text_files(spark, input_path), phrases), output_path)

@@ -13,6 +13,7 @@ from tallyloom.operators.ranking import top_k
 from tallyloom.operators.relational import (
     all_outer_joins, anti_lookup, filter_at_least, latest_per_key, lookup_join,
 )
+from tallyloom.operators.upsert import BatchTable
 from tallyloom.sources.sinks import JOIN_SUFFIXES, refuse_existing, write_joins
 from tallyloom.sources.tables import load_table
 
@@ -241,38 +242,32 @@ def product_code_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 CODE_COLUMNS = ["product_code", "product_desc", "revised_at"]
 
 
-def code_table(spark: SparkSession, table_root: str, compact_every: int = 8):
-    """The stored current code table at ``table_root``: a change log resolved
+def code_table(spark: SparkSession, table_root: str):
+    """The stored current code table at ``table_root``: its batches resolved
     per code by the latest ``revised_at``, then the greatest description."""
-    from tallyloom.operators.upsert import ChangeLog
-    return ChangeLog(spark, table_root, ["product_code"], ["revised_at", "product_desc"],
-                     compact_every=compact_every)
+    return BatchTable(spark, table_root, ["product_code"], ["revised_at", "product_desc"])
 
 
-def video_table(spark: SparkSession, table_root: str, compact_every: int = 8):
-    """The stored video snapshot at ``table_root``: a change log resolved per
+def video_table(spark: SparkSession, table_root: str):
+    """The stored video snapshot at ``table_root``: its batches resolved per
     video by the latest ``crawled_at``, then the most views."""
-    from tallyloom.operators.upsert import ChangeLog
-    return ChangeLog(spark, table_root, ["video_id"], ["crawled_at", "views"], compact_every=compact_every)
+    return BatchTable(spark, table_root, ["video_id"], ["crawled_at", "views"])
 
 
-def apply_code_revisions(spark: SparkSession, table_root: str, batch: DataFrame,
-                         compact_every: int = 8) -> int:
+def apply_code_revisions(spark: SparkSession, table_root: str, batch: DataFrame) -> int:
     """Merge a batch of code revisions into the stored current code table.
 
-    The batch is appended as one change set (cost follows the batch, not the
-    table); an existing row stays unless an incoming revision wins, and
-    applying a batch again changes nothing. Every ``compact_every`` batches
-    the resolved table is written as a snapshot. Returns the batch id.
+    Only the batch is written; an existing row stays unless an incoming
+    revision wins, and applying a batch again changes nothing. Returns the
+    batch id.
     """
-    return code_table(spark, table_root, compact_every).append(batch.select(*CODE_COLUMNS))
+    return code_table(spark, table_root).append(batch.select(*CODE_COLUMNS))
 
 
-def apply_video_crawls(spark: SparkSession, table_root: str, batch: DataFrame,
-                       compact_every: int = 8) -> int:
+def apply_video_crawls(spark: SparkSession, table_root: str, batch: DataFrame) -> int:
     """Merge a batch of crawls into the stored video snapshot; an older or
     late crawl never replaces a newer one. Returns the batch id."""
-    return video_table(spark, table_root, compact_every).append(batch.select(*VIDEO_COLUMNS))
+    return video_table(spark, table_root).append(batch.select(*VIDEO_COLUMNS))
 
 
 def read_code_table(spark: SparkSession, table_root: str) -> DataFrame | None:

@@ -41,9 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        root = tempfile.mkdtemp(prefix="tallyloom-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        # Spark keeps it in a folder of its own below the one that is set.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -12,7 +12,7 @@ from tallyloom.functions.text import split_fields
 from tallyloom.operators.aggregates import weekday_totals
 from tallyloom.operators.ranking import top_k
 from tallyloom.operators.text import index_by_file
-from tallyloom.operators.upsert import ChangeLog
+from tallyloom.operators.upsert import BatchTable
 from tallyloom.plans.feed_queries import genre_counts_last_field
 from tallyloom.plans.table_queries import VIDEO_COLUMNS
 from tallyloom.sources.lines import lines_of_bodies, token_occurrences
@@ -35,8 +35,8 @@ def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bo
     return w.start()
 
 
-def _replace_sink(spark: SparkSession, table_root: str, key: list, compact_every: int):
-    log = ChangeLog(spark, table_root, key, compact_every=compact_every)
+def _replace_sink(spark: SparkSession, table_root: str, key: list):
+    log = BatchTable(spark, table_root, key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
@@ -45,9 +45,9 @@ def _replace_sink(spark: SparkSession, table_root: str, key: list, compact_every
 
 def read_result(spark: SparkSession, table_root: str, key: list, order: list | None = None
                 ) -> DataFrame | None:
-    """The current table kept by a streaming query: its change log resolved
+    """The current table kept by a streaming query: its batches resolved
     by ``key`` (newest change wins, or greatest by ``order``)."""
-    return ChangeLog(spark, table_root, key, order).read()
+    return BatchTable(spark, table_root, key, order).read()
 
 
 def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame | None:
@@ -76,24 +76,22 @@ def read_video_snapshot(spark: SparkSession, table_root: str) -> DataFrame | Non
 
 
 def start_word_count(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
-                     available_now: bool = True, files_per_batch: int = 1,
-                     compact_every: int = 20) -> StreamingQuery:
+                     available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Running single-space word counts of arriving text files ``(file_name, body)``."""
     files = source(spark, source_folder, schema, files_per_batch)
     words = lines_of_bodies(files.select("file_name", "body")).select(
         F.explode(split_fields("line", " ")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    sink = _replace_sink(spark, table_root, ["word"], compact_every)
+    sink = _replace_sink(spark, table_root, ["word"])
     return _start(counts, sink, checkpoint, "update", available_now)
 
 
 def start_genre_average(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
-                        available_now: bool = True, files_per_batch: int = 1,
-                     compact_every: int = 20) -> StreamingQuery:
+                        available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Running mean rating per genre of arriving video crawls."""
     videos = source(spark, source_folder, schema, files_per_batch)
     avgs = videos.groupBy("genre").agg(F.avg("rating").alias("average"))
-    sink = _replace_sink(spark, table_root, ["genre"], compact_every)
+    sink = _replace_sink(spark, table_root, ["genre"])
     return _start(avgs, sink, checkpoint, "update", available_now)
 
 
@@ -105,22 +103,20 @@ def read_top_genres(spark: SparkSession, table_root: str, k: int = 5) -> DataFra
 
 
 def start_weekday_totals(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
-                         available_now: bool = True, files_per_batch: int = 1,
-                     compact_every: int = 20) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Running month-first weekday totals of arriving trip reports."""
     trips = source(spark, source_folder, schema, files_per_batch)
     totals = weekday_totals(trips, "base_number", "trip_date", "trips", "active_vehicles", order="mdy")
-    return _start(totals, _replace_sink(spark, table_root, ["base_number", "weekday"], compact_every), checkpoint,
+    return _start(totals, _replace_sink(spark, table_root, ["base_number", "weekday"]), checkpoint,
                   "update", available_now)
 
 
 def start_genre_count(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
-                      available_now: bool = True, files_per_batch: int = 1,
-                     compact_every: int = 20) -> StreamingQuery:
+                      available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Running genre counts of arriving raw movie feed lines."""
     feed = source(spark, source_folder, schema, files_per_batch)
     counts = genre_counts_last_field(feed)
-    sink = _replace_sink(spark, table_root, ["genre"], compact_every)
+    sink = _replace_sink(spark, table_root, ["genre"])
     return _start(counts, sink, checkpoint, "update", available_now)
 
 
@@ -128,13 +124,12 @@ SNAPSHOT_ORDER = ["crawled_at", "views"]
 
 
 def start_video_snapshot(spark, source_folder: str, schema: StructType, checkpoint: str, table_root: str,
-                         available_now: bool = True, files_per_batch: int = 1,
-                     compact_every: int = 20) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep each video's most recent crawl. Every micro-batch's crawls are
-    appended to the snapshot's change log; a video resolves to its crawl with
+    stored as a batch of the snapshot; a video resolves to its crawl with
     the latest ``crawled_at`` (then most views), so an older or late crawl
     never replaces a newer one and a replayed batch changes nothing."""
-    log = ChangeLog(spark, table_root, ["video_id"], SNAPSHOT_ORDER, compact_every=compact_every)
+    log = BatchTable(spark, table_root, ["video_id"], SNAPSHOT_ORDER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.select(*VIDEO_COLUMNS), batch_id)
@@ -148,12 +143,11 @@ CODE_COLUMNS = ["product_code", "product_desc", "revised_at"]
 
 
 def start_product_code_upsert(spark, source_folder: str, schema: StructType, checkpoint: str,
-                              table_root: str, available_now: bool = True, files_per_batch: int = 1,
-                              compact_every: int = 20) -> StreamingQuery:
+                              table_root: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep the current code table while code revisions stream in: per code,
     the revision with the latest ``revised_at`` (ties to the greatest
     description, null lowest); a late revision never replaces a newer one."""
-    log = ChangeLog(spark, table_root, ["product_code"], CODE_ORDER, compact_every=compact_every)
+    log = BatchTable(spark, table_root, ["product_code"], CODE_ORDER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.select(*CODE_COLUMNS), batch_id)

@@ -4,10 +4,13 @@ batch results: nothing lost, nothing counted twice."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
+from tallyloom.operators.upsert import BatchTable
 from tallyloom.operators.text import index_by_file, space_split_word_count
 from tallyloom.sources.lines import token_occurrences
 from tallyloom.streaming import queries as sq
+from tallyloom.streaming import trips
 from tests.conftest import assert_same_rows
 
 
@@ -43,8 +46,8 @@ def test_inverted_index_stream(spark, sf001, scratch):
 
 def test_weekday_totals_stream_keeps_late_reports(spark, odd, scratch):
     from tallyloom.plans.table_queries import weekday_totals_mdy
-    trips = spark.read.parquet(os.path.join(odd, "base_trips.parquet"))
-    out = _two_waves(spark, trips, sq.start_weekday_totals, scratch)
+    reports = spark.read.parquet(os.path.join(odd, "base_trips.parquet"))
+    out = _two_waves(spark, reports, sq.start_weekday_totals, scratch)
     assert_same_rows(sq.read_weekday_totals(spark, out).collect(),
                      [tuple(r) for r in weekday_totals_mdy(spark, odd).collect()])
 
@@ -61,19 +64,16 @@ def test_snapshot_stream(spark, odd, scratch):
     assert [r["rank"] for r in got] == [1, 2, 3] and got[0].average >= got[-1].average
 
 
-def test_change_log_compacts_and_resolves(spark, scratch):
-    from tallyloom.operators.upsert import ChangeLog
-    log = ChangeLog(spark, os.path.join(scratch, "log"), ["k"], compact_every=2)
+def test_batches_resolve_and_replays_replace(spark, scratch):
+    table = BatchTable(spark, os.path.join(scratch, "table"), ["k"])
+    assert table.read() is None
     schema = "k string, v bigint"
-    log.write(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
-    log.write(spark.createDataFrame([("a", 2)], schema), 1)          # compaction after batch 1
-    log.write(spark.createDataFrame([("a", 2)], schema), 1)          # replay of the compacting batch
-    log.write(spark.createDataFrame([("b", 7), (None, 6)], schema), 2)
-    log.write(spark.createDataFrame([("b", 7), (None, 6)], schema), 2)  # replayed batch
-    got = sorted((r.k or "", r.v) for r in log.read().collect())
-    assert got == [("", 6), ("a", 2), ("b", 7)]
-    assert log.snapshots.versions() == [1]
-    assert sorted((r.k or "", r.v) for r in log.read(upto=1).collect()) == [("", 5), ("a", 2), ("b", 1)]
+    table.write(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
+    for _ in range(2):  # the second time is a replay
+        table.write(spark.createDataFrame([("a", 2)], schema), 1)
+        table.write(spark.createDataFrame([("b", 7), (None, 6)], schema), 2)
+    assert table.batch_ids() == [0, 1, 2]
+    assert sorted((r.k or "", r.v) for r in table.read().collect()) == [("", 6), ("a", 2), ("b", 7)]
 
 
 def test_long_running_stream_processes_arrivals(spark, sf001, scratch):
@@ -106,3 +106,49 @@ def test_files_of_one_name_from_different_batches_are_one_file(spark, scratch):
     want = index_by_file(token_occurrences(files)).collect()
     assert len(want) == 2
     assert_same_rows(sq.read_inverted_index(spark, out).collect(), [tuple(r) for r in want])
+
+
+REPORTS = "base_number string, trip_date string, active_vehicles int, trips int, reported_at timestamp_ntz"
+
+
+def _report(day: str, at: str, trips, base: str = "B1", vehicles: int = 1):
+    """A trip report made up for the test."""
+    return base, day, vehicles, trips, datetime.fromisoformat(at)
+
+
+def _waves(spark, scratch, start, name, *waves):
+    """Run ``start`` again after each wave of reports; the last query."""
+    src, ckpt, out = (os.path.join(scratch, name, x) for x in ("src", "ckpt", "out"))
+    for rows in waves:
+        spark.createDataFrame(rows, REPORTS).coalesce(1).write.mode("append").parquet(src)
+        query = start(spark, src, spark.createDataFrame([], REPORTS).schema, ckpt, out)
+        query.awaitTermination()
+    return query, out
+
+
+def test_weekly_trips_close_and_late_reports_are_kept(spark, scratch):
+    # 1 January 2024 is a Monday, so its week takes reports until the end of 21 January.
+    waves = [
+        [_report("1/1/2024", "2024-01-02", 10), _report("1/7/2024", "2024-01-08", 5), _report("n/a", "2024-01-08", 99),
+         _report("1/8/2024", "2024-01-09", None)],
+        [_report("1/1/2024", "2024-01-21T23:59:59", 12), _report("1/7/2024", "2024-01-22", 50), _report("1/7/2024", "2024-01-22", 50)],
+        [_report("3/4/2024", "2024-03-05", 1)], [_report("3/5/2024", "2024-03-06", 2)]]
+    query, totals = _waves(spark, scratch, trips.start_weekly_trips, "totals", *waves)
+    _, late = _waves(spark, scratch, trips.start_late_reports, "late", *waves)
+    rows = {str(r.week_start): (r.trips, r.late_reports) for r in trips.read_weekly_trips(spark, totals, late).collect()}
+    assert rows == {"2024-01-01": (17, 2), "2024-01-08": (None, 0), "2024-03-04": (3, 0)}
+    # The weeks of January are forgotten by now.
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_corrections_match_across_a_restart(spark, scratch):
+    waves = [
+        [_report("1/1/2024", "2024-01-02T12:00:00", 10), _report("1/1/2024", "2024-01-02T12:00:00", 11), _report("1/2/2024", "2024-01-03", 7)],
+        [_report("1/1/2024", "2024-01-20", None), _report("1/1/2024", "2024-02-01T12:00:00", 12)],
+        [_report("1/2/2024", "2024-02-02T00:00:01", 8)], [_report("1/2/2024", "2024-06-01", 1)], [_report("1/3/2024", "2024-06-02", 1)]]
+    query, out = _waves(spark, scratch, trips.start_trip_corrections, "pairs", *waves)
+    rows = sorted((str(r.reported_at)[:10], r.trips, str(r.corrected_at)[:10], r.corrected_trips)
+                  for r in trips.read_trip_corrections(spark, out).collect())
+    assert rows == [("2024-01-02", 11, "2024-01-20", None), ("2024-01-02", 11, "2024-02-01", 12), ("2024-01-20", None, "2024-02-01", 12)]
+    # Of the reports of winter none is left to wait for.
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 4
