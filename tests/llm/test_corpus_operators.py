@@ -10,11 +10,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyloom.llm import (components, language, line_dedup, mixing, neighbours, packing, sharding, simhash,
+from tallyloom.llm import (language, line_dedup, mixing, neighbours, packing, sharding, simhash,
                            token_files, tokens, topk, toxicity)
+from tallyloom.operators import components
 from tallyloom.session import scratch_folder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -297,3 +299,56 @@ def test_different_texts_stay_whatever_their_ids(spark):
     docs = spark.createDataFrame([*zip(ids, texts), (8, texts[4]), (None, texts[0])], "doc_id long, text string")
     kept = simhash.keep_one(docs).collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in zip(ids, texts))
+
+
+def test_targets_are_shares_by_weight(spark):
+    sizes = {"a": 900, "b": 500, "c": 100, None: 700}
+    table = spark.createDataFrame([*sizes.items()], "source string, source_size long")
+    found = {r.source: r.target for r in mixing.source_targets(table).collect()}
+    weights, targets = dict(zip(["a", "b", "c", None], [1, 2, 3, 1])), {}
+    while len(targets) < 4:  # whoever is above three times its size stops there, and the rest is shared anew
+        left = {s: w for s, w in weights.items() if s not in targets}
+        unit = (sum(sizes.values()) - sum(targets.values())) / sum(left.values())
+        over = {s: 3.0 * sizes[s] for s, w in left.items() if w * unit > 3 * sizes[s]}
+        targets.update(over or {s: w * unit for s, w in left.items()})
+    assert found == pytest.approx(targets) and targets["c"] == 300
+
+
+def test_fingerprint_bits_are_majorities():
+    for text in ("", "One", "a B c", "a b c a b c a b c d", " ".join(f"w{i % 7}" for i in range(90))):
+        words = text.lower().split()
+        runs = [words[i:i + 3] for i in range(len(words) - 2)] or ([words] if words else [])
+        hashes = [xxhash.xxh64_intdigest(" ".join(r), 42) for r in runs]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % 2 ** 64 == want
+
+
+def test_sequences_are_nearly_full(spark):
+    pick = random.Random(2)
+    docs = _docs(spark, ["sun " * pick.randrange(1, 700) for _ in range(400)]).coalesce(1)
+    pieces = packing.pack_documents(docs, os.path.join(TOKENIZERS, "word_bpe_49k.json"), 2, 4096).collect()
+    assert sum(p["length"] for p in pieces) / (4096 * len({p["sequence_id"] for p in pieces})) > 0.95
+
+
+def test_searches_of_many_leaves_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF", 60)
+    monkeypatch.setattr(topk, "BLOCK", 16)
+    monkeypatch.setattr(topk, "BLOCKS", 20)
+    monkeypatch.setattr(topk, "QUERIES", 10)
+    pick = np.random.default_rng(5)
+    x = (pick.normal(size=(40, 8))[np.arange(4000) % 40] * 4 + pick.normal(size=(4000, 8))).astype("f4")
+    vectors = spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    asked, whole, hits = F.col("vec_id") % 100 == 0, np.floor(x.astype("f8") * 1024), 0
+    near, best = defaultdict(set), defaultdict(list)
+    for r in neighbours.nearest_neighbours(vectors, asked).collect():
+        near[r.query_id].add(r.vec_id)
+    for r in topk.top_k_inner_product(vectors, asked).orderBy("query_id", "rank").collect():
+        best[r.query_id].append((r.vec_id, r.score))
+    for query in range(0, 4000, 100):
+        far = ((x.astype("f8") - x[query]) ** 2).sum(axis=1)
+        far[query] = np.inf
+        hits += len(near[query] & set(np.argsort(far)[:10].tolist()))
+        score = whole @ whole[query]
+        score[query] = -np.inf
+        assert best[query] == [(i, score[i]) for i in np.lexsort((np.arange(4000), -score))[:10].tolist()]
+    assert hits >= 0.9 * 400
