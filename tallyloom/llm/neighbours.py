@@ -18,6 +18,8 @@ from tallyloom.session import written
 SAMPLE = 20_000
 #: Vectors of a leaf, on average, unless the sample is too small to split so far.
 LEAF = 1024
+#: Vectors whose own neighbours tell how many leaves a search must visit.
+PROBES = 100
 #: Vectors and queries that a task compares at a time, about.
 BLOCK = 8192
 
@@ -79,6 +81,22 @@ def fit_forest(sample: np.ndarray, trees: int, depth: int, seed: int = 42) -> Fo
     return Forest(planes, cuts)
 
 
+def leaves_to_visit(forest: Forest, sample: np.ndarray, k: int, recall: float) -> int:
+    """The number of leaves to visit so that the share ``recall`` of the ``k``
+    nearest neighbours is found, as measured on vectors of ``sample``."""
+    total, held = forest.cuts.shape[0] * (forest.cuts.shape[1] + 1), forest.leaves(sample)
+    needed = []
+    for at, vector in enumerate(sample[:PROBES]):
+        turn = np.empty(total, "i8")
+        turn[forest.search(vector, total)] = np.arange(total)
+        far = ((sample - vector) ** 2).sum(axis=1)
+        far[at] = np.inf
+        near = np.argsort(far)[:min(k, len(sample) - 1)]
+        # A neighbour is found in whichever tree its leaf comes first.
+        needed += turn[held[:, near]].min(axis=0).tolist()
+    return 1 + int(np.quantile(needed, recall, method="higher")) if needed else total
+
+
 def usable(vector: str, zero: bool = True) -> Column:
     """Whether a vector has components, all of them finite numbers, and, unless
     ``zero``, at least one that isn't 0."""
@@ -92,16 +110,16 @@ def common_length(vectors: DataFrame, vector: str) -> int:
     return (found.orderBy(F.desc("rows"), "n").first() or {"n": 0})["n"]
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees: int = 8, share: float = 0.12,
-                       least: int = 24) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees: int = 8,
+                       recall: float = 0.97) -> DataFrame:
     """For each row of ``vectors`` (``vec_id``, ``embedding``) where ``queries``
     holds, the ``k`` nearest of all other rows that its search finds.
 
     A forest is fitted on a sample of at most ``SAMPLE`` vectors, and every
-    vector stands in one leaf of each tree. A query visits the share ``share``
-    of all leaves (``least`` or more) that are nearest to it, and its exact
-    Euclidean distance to every vector there decides. Returns ``query_id,
-    rank, vec_id, score``, nearest first, ties by ``vec_id``.
+    vector stands in one leaf of each tree. A query visits the leaves that are
+    nearest to it, as many as the share ``recall`` of neighbours needs in the
+    sample, and its exact Euclidean distance to every vector there decides.
+    Returns ``query_id, rank, vec_id, score``, nearest first, ties by ``vec_id``.
 
     Null, zero and non-finite vectors take no part, nor do those of another
     length than most have. Copies of a vector are compared once and listed by
@@ -119,8 +137,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
     count, questions = distinct.count(), asked.count()
     sample = distinct.orderBy(F.xxhash64("embedding"), "ids").limit(SAMPLE).select("embedding").toPandas()["embedding"]
     depth = max(0, min(round(math.log2(max(1, count) / LEAF)), int(math.log2(max(1, len(sample)) / 8))))
-    forest = fit_forest(np.stack(sample).astype("f4") if count else np.zeros((0, 1), "f4"), trees, depth)
-    wanted = max(least, math.ceil(share * trees * 2 ** depth))
+    known = np.stack(sample).astype("f4") if count else np.zeros((0, 1), "f4")
+    forest = fit_forest(known, trees, depth)
+    wanted = leaves_to_visit(forest, known, k, recall)
     blocks = math.ceil(max(1, count) / 2 ** depth / BLOCK)
     parts = math.ceil(max(1, questions) * min(1, wanted / trees / 2 ** depth) / BLOCK)
 

@@ -17,6 +17,8 @@ from tallyloom.session import written
 BLOCK = 256
 BLOCKS = 64
 QUERIES = 1024
+#: Rows that give each query its first threshold, at most.
+SAMPLE = 4096
 
 _BLOCK_SCHEMA = "ids binary, features binary, highest binary, lowest binary"
 
@@ -46,21 +48,23 @@ def _block(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def search_blocks(ids: list, indexes: list, highest: np.ndarray, lowest: np.ndarray, query_id: int,
-                  query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best of all blocks for one query, best first.
+                  query: np.ndarray, k: int, least: float = -math.inf) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best of all blocks for one query, best first,
+    of those that score ``least`` or more.
 
     A block's bound sums, over all terms, the most that any of its documents
     can gain there. Blocks are scored in order of their bounds, until a bound
-    is below the k-th score so far.
+    is below ``least`` or the k-th score so far.
     """
     bounds = highest @ np.maximum(query, 0) + lowest @ np.minimum(query, 0)
     best, scores = np.empty(0, "i8"), np.empty(0)
     for block in np.argsort(-bounds, kind="stable"):
-        if len(best) == k and bounds[block] < scores[-1]:
+        if bounds[block] < (scores[-1] if len(best) == k else least):
             break
-        other = ids[block] != query_id
-        best = np.concatenate([best, ids[block][other]])
-        scores = np.concatenate([scores, (indexes[block] @ query)[other]])
+        own = indexes[block] @ query
+        good = (ids[block] != query_id) & (own >= least)
+        best = np.concatenate([best, ids[block][good]])
+        scores = np.concatenate([scores, own[good]])
         order = np.lexsort((best, -scores))[:k]
         best, scores = best[order], scores[order]
     return best, scores
@@ -73,7 +77,9 @@ def top_k_inner_product(vectors: DataFrame, queries: Column, k: int = 10) -> Dat
     Rows are stored in blocks of neighbouring ids, with a forward index and the
     highest and lowest feature of each term. Queries meet the blocks in groups
     of bounded size; each group gives its own best, and the best of these are
-    returned: ``query_id, rank, vec_id, score``, ties by ``vec_id``.
+    returned: ``query_id, rank, vec_id, score``, ties by ``vec_id``. A query's
+    k-th score among ``SAMPLE`` rows is its threshold in every group from the
+    start, so most groups have little to score.
 
     Vectors that are null or hold null or non-finite components take no part,
     nor do those of another length than most have; a repeated row counts once.
@@ -85,6 +91,8 @@ def top_k_inner_product(vectors: DataFrame, queries: Column, k: int = 10) -> Dat
     stored = written(rows.repartitionByRange("vec_id").sortWithinPartitions("vec_id")
                      .mapInPandas(_blocks, _BLOCK_SCHEMA), "blocks")
     asked = written(rows.where(queries), "queries")
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    known_ids, known = sample["vec_id"].to_numpy("i8"), features(np.stack(sample["embedding"])) if len(sample) else None
     groups, parts = math.ceil(stored.count() / BLOCKS) or 1, math.ceil(asked.count() / QUERIES) or 1
 
     def every(n: int) -> Column:
@@ -102,7 +110,9 @@ def top_k_inner_product(vectors: DataFrame, queries: Column, k: int = 10) -> Dat
             indexes = [np.frombuffer(x, "f8").reshape(-1, length) for x in blocks["features"]]
             highest, lowest = (np.stack([np.frombuffer(x, "f8") for x in blocks[c]]) for c in ("highest", "lowest"))
             for query_id, query in zip(asking["vec_id"], features(np.stack(asking["embedding"]))):
-                best, scores = search_blocks(ids, indexes, highest, lowest, query_id, query, k)
+                first = (known @ query)[known_ids != query_id]
+                least = np.partition(first, -k)[-k] if len(first) >= k else -math.inf
+                best, scores = search_blocks(ids, indexes, highest, lowest, query_id, query, k, least)
                 out.append(pd.DataFrame({"query_id": query_id, "vec_id": best, "score": scores.astype("i8")}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="i8")
 

@@ -352,3 +352,13 @@ def test_searches_of_many_leaves_and_groups(spark, monkeypatch):
         score[query] = -np.inf
         assert best[query] == [(i, score[i]) for i in np.lexsort((np.arange(4000), -score))[:10].tolist()]
     assert hits >= 0.9 * 400
+
+
+def test_clustered_vectors_need_few_leaves():
+    pick = np.random.default_rng(6)
+    centres = pick.normal(size=(64, 16)) * 5
+    for spread, most in ((0.3, 0.1), (50, 1)):
+        sample = (centres[np.arange(4096) % 64] + spread * pick.normal(size=(4096, 16))).astype("f4")
+        forest = neighbours.fit_forest(sample, 8, 5)
+        assert 0 < neighbours.leaves_to_visit(forest, sample, 10, 0.97) <= most * 8 * 32
+    assert neighbours.leaves_to_visit(forest, sample[:1], 10, 0.97) == 8 * 32
