@@ -6,7 +6,7 @@ import heapq
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -91,13 +91,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     counts as an empty one. Repeated rows are packed as often as they stand there.
     """
     end = np.array([end_id], "<u4").tobytes()
-    columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+    numbers = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 
-    def frame(rows: list) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+    def batch_of(rows: list) -> pa.RecordBatch:
+        *columns, ids = zip(*rows)
+        return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(ids, pa.binary())],
+                                          [*numbers, "ids"])
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, sequence = word_encoder(tokenizer, spaces=False), TaskContext.get().partitionId() << 33
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer, spaces=False, remembered=300_000)
+        sequence = TaskContext.get().partitionId() << 33
         rows, waiting, held = [], [], 0
 
         def packed() -> list:
@@ -115,7 +118,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
             return out
 
         for batch in batches:
-            for doc_id, encoded in zip(batch["doc_id"].astype("Int64"), encoder.encode_all(batch["text"])):
+            # Texts become Python strings only as the encoder takes them, not a batch at a time.
+            texts = (text.as_py() for text in batch.column("text"))
+            for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(texts)):
                 ids = encoded + end
                 total, start = len(ids) // 4, 0
                 while total - start >= capacity:
@@ -125,9 +130,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
                     waiting.append((doc_id, start, total, ids[4 * start:]))
                     held += total - start
                 if held >= together:
-                    yield frame(rows + packed())
+                    yield batch_of(rows + packed())
                     rows, waiting, held = [], [], 0
         if rows or waiting:
-            yield frame(rows + (packed() if waiting else []))
+            yield batch_of(rows + (packed() if waiting else []))
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, PIECE_SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(pieces, PIECE_SCHEMA)

@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, shard = word_encoder(tokenizer, spaces=True), TaskContext.get().partitionId()
+        encoder, shard = word_encoder(tokenizer, spaces=True, remembered=1_200_000), TaskContext.get().partitionId()
         ids, doc_ids, counts, held, written, number = [], [], [], 0, 0, 0
 
         def segment() -> pd.DataFrame:

@@ -18,10 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words remembered at a time, at most; they take less than 150 MB.
-REMEMBERED = 600_000
 #: Characters of the texts that are cut into words at a time, about.
-TOGETHER = 4_000_000
+TOGETHER = 1_000_000
 
 _MARKS = frozenset(",.;:!?|")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -40,10 +38,12 @@ class WordEncoder(dict):
     keeps white space: one that does joins a single space to the word after
     it, and encodes longer runs of white space by what follows them. A text
     with such runs is cut only where a space follows other text.
+    ``remembered`` words are kept at most, at about 200 bytes each.
     """
 
-    def __init__(self, path: str, spaces: bool):
+    def __init__(self, path: str, spaces: bool, remembered: int = 600_000):
         super().__init__()
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.spaces = spaces
@@ -62,7 +62,7 @@ class WordEncoder(dict):
         ids = self.older.get(word)
         if ids is None:
             ids = array("I", self._encoded(word)).tobytes()
-        if len(self) >= REMEMBERED // 2:
+        if len(self) >= self.remembered // 2:
             # Words that are still in use come back from the older half.
             self.older = dict(self)
             self.clear()
@@ -118,9 +118,9 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str, spaces: bool) -> WordEncoder:
+def word_encoder(path: str, spaces: bool, remembered: int = 600_000) -> WordEncoder:
     """The encoder of this process, which remembers words from task to task."""
-    encoder = WordEncoder(path, spaces)
+    encoder = WordEncoder(path, spaces, remembered)
     # Searching so many words for reference cycles takes long and finds none.
     gc.freeze()
     return encoder
