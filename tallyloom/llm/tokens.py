@@ -13,6 +13,7 @@ from array import array
 from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +22,6 @@ from tokenizers import Tokenizer
 #: Characters of the texts that are cut into words at a time, about.
 TOGETHER = 1_000_000
 
-_MARKS = frozenset(",.;:!?|")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 _RUNS = ("  ", " \n", "\n ", "\n\n")
 
@@ -31,6 +31,12 @@ _BYTE_LETTERS = "".join(map(chr, range(256))).translate(
     {0x20: 0x120, **{0x80 + i: 0x122 + i for i in range(0x21)}, 0xAD: 0x143})
 
 
+def _plain(text: str) -> bool:
+    """Whether ``text`` is Latin-1, where letters have a single form and a
+    lower case of their own, whatever stands beside them."""
+    return text.isascii() or len(text.encode("latin-1", "ignore")) == len(text)
+
+
 class WordEncoder(dict):
     """Ids of words by word, as little-endian unsigned 32-bit integers.
 
@@ -52,11 +58,12 @@ class WordEncoder(dict):
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        # A mark after a letter and a line end before a word are encoded apart
+        # Marks after a letter and a line end before a word are encoded apart
         # from them, so that one entry serves a word wherever it stands.
         # (İ becomes i and a combining dot in lower case, which is no letter.)
-        if word[-1:] in _MARKS and word[-2:-1].lower()[-1:].isalpha():
-            return self[word[:-1]] + self[word[-1]]
+        bare = word.rstrip(punctuation)
+        if len(bare) < len(word) and bare[-1:].lower()[-1:].isalpha():
+            return self[bare] + self[word[len(bare):]]
         if self.spaces and word[:1] == "\n" and word[1:2].isalpha():
             return self["\n"] + self[word[1:]]
         ids = self.older.get(word)
@@ -71,9 +78,11 @@ class WordEncoder(dict):
 
     def _encoded(self, word: str) -> list[int]:
         letters = word[1:] if self.spaces and word[:1] == " " else word
-        if letters.isalpha() and (self.spaces or letters.isascii()):
+        if letters.isalpha() and (self.spaces or _plain(letters)):
             # One word for the model: nothing to split, nor to normalise but the case.
-            whole = charmap_decode(word.encode(), "strict", _BYTE_LETTERS)[0] if self.spaces else word.lower()
+            whole = word if self.spaces else word.lower()
+            if not whole.isascii() or self.spaces:
+                whole = charmap_decode(whole.encode(), "strict", _BYTE_LETTERS)[0]
             return [token.id for token in self.model.tokenize(whole)]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 

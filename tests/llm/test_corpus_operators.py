@@ -39,6 +39,15 @@ def test_word_encoder_equals_the_tokenizer(name, spaces):
     assert list(encoder.encode_all(ODD_TEXTS)) == [encoder.encode(text or "") for text in ODD_TEXTS]
 
 
+@pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_words_are_remembered_without_the_marks_after_them(name, spaces):
+    text = "Blume!!\nBlume$$$\nBlume\nÜbermut.\nÜbermut&&&\nÇa?!\nI'm'\nLJ''\nª*"
+    encoder = tokens.WordEncoder(os.path.join(TOKENIZERS, name), spaces)
+    ids, = encoder.encode_all([text])
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {w for w in encoder if w[:1].isalpha()} == {"Blume", "Übermut", "Ça", "I'm", "LJ", "ª"}
+
+
 @pytest.mark.parametrize("count", [0, 1, 255, 256, 257, 3000])
 def test_packed_ids_come_back(count):
     random_ids = np.random.default_rng(count)
