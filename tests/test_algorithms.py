@@ -144,12 +144,12 @@ def test_code_table_prefers_a_description_on_ties(spark, scratch):
 def test_unfinished_snapshot_is_not_read(spark, scratch):
     import datetime as dt
     root = os.path.join(scratch, "codes")
-    for i, desc in enumerate(["one", "two"]):
+    for i, desc in enumerate(["one", "two", "three"]):
         rows = [("C1", desc, dt.datetime(2021, 5, 5 + i))]
         df = spark.createDataFrame(rows, "product_code string, product_desc string, revised_at timestamp_ntz")
         tq.apply_code_revisions(spark, root, df)
-    os.remove(os.path.join(root, "snapshot", "v=0000000001", "_SUCCESS"))
-    assert tq.code_table(spark, root).snapshots.versions() == [0]
+    os.remove(os.path.join(root, "batch=2", "_SUCCESS"))
+    assert tq.code_table(spark, root).batch_ids() == [0, 1]
     assert [r.product_desc for r in tq.read_code_table(spark, root).collect()] == ["two"]
 
 
